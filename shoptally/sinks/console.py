@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def console_sink(df: DataFrame, label: str | None = None, rows: int = 1000):
-    """Print result rows, prefixed with ``label``; a stream gets a console sink.
+def console_sink(df: DataFrame, label: str | None = None):
+    """Print every result row, prefixed with ``label``.
 
-    For a batch DataFrame the rows are printed by the driver up to ``rows``
-    (console output is for people; large results belong in a table).
+    A stream gets Spark's console sink (returned as a writer to start).  A
+    batch result is printed by the tasks that hold it, partition by
+    partition, so nothing is gathered on the driver; on a cluster the lines
+    land in the executors' standard output.
     """
     if df.isStreaming:
         writer = df.writeStream.format("console").option("truncate", "false")
@@ -17,6 +19,11 @@ def console_sink(df: DataFrame, label: str | None = None, rows: int = 1000):
             writer = writer.queryName(label)
         return writer
     prefix = f"{label}: " if label else ""
-    for row in df.limit(rows).toLocalIterator():
-        print(prefix + ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+    columns = df.columns
+
+    def show(rows):
+        for row in rows:
+            print(prefix + ", ".join(f"{c}={row[c]}" for c in columns), flush=True)
+
+    df.foreachPartition(show)
     return df
