@@ -5,15 +5,13 @@ tick is observed when a sale falls in it; at every observed tick the board
 shows every category that sold earlier that day, including quiet ones, with
 its exact sum rounded half-up to cents after summing.
 
-Plan, designed so no task sees more than one hour of one day:
+Plan, designed so no task's work grows with traffic:
 
 1. pre-aggregate sales per (day, category, tick) -- at most 86,400 rows per
    category and day whatever the traffic;
-2. running sums per (day, category) over those ticks;
-3. per (day, hour, category), the value carried in from earlier hours and
-   the sorted changes inside the hour (at most one per tick);
-4. join the observed ticks to the category-hours on (day, hour) and pick, for
-   each category, the last change at or before the tick.
+2. build the grid of (observed tick, category that sold earlier that day) by
+   joining observed ticks to each category's hours on (day, hour);
+3. a running sum per (day, category) over ticks fills every grid row.
 
 The join emits exactly the output rows (ticks x categories present).
 """
@@ -56,31 +54,39 @@ def tick_sums(sales: DataFrame, *, ts_col: str = "ts", key_col: str = "category"
 
 
 def board_from_tick_sums(sums: DataFrame, *, key_col: str = "category", tick_ms: int = 1000,
-                         utc_offset: str = LOCAL_UTC_OFFSET, bucket_ms: int = 3_600_000) -> DataFrame:
-    """``as_of, <key_col>, amount`` at every observed tick from ``tick_sums`` rows."""
+                         utc_offset: str = LOCAL_UTC_OFFSET, bucket_ms: int = 3_600_000,
+                         since: DataFrame | None = None) -> DataFrame:
+    """``as_of, <key_col>, amount`` at every observed tick from ``tick_sums`` rows.
+
+    The grid of (observed tick, key) rows comes from joining the observed
+    ticks with each key's buckets on (day, bucket), so no task sees more than
+    one bucket of one day.  A running sum partitioned by (day, key) and
+    ordered by tick then fills every grid row; such a partition holds at most
+    two rows per tick of one day, whatever the traffic.
+
+    ``since`` (``day, since_tick``; one row per day) limits the output to the
+    ticks of those days from ``since_tick`` on, the only ones a batch of new
+    sales can change.
+    """
     per_tick = sums.groupBy("day", "bucket", "tick", "key").agg(F.sum("tick_sum").alias("tick_sum"))
-    running = Window.partitionBy("day", "key").orderBy("tick") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = per_tick.withColumn("cum", F.sum("tick_sum").over(running))
-    per_bucket = cumulative.groupBy("day", "key", "bucket").agg(
-        F.array_sort(F.collect_list(F.struct("tick", "cum"))).alias("changes"),
-        F.max_by("cum", "tick").alias("bucket_end"))
-    buckets_per_day = DAY_MS // bucket_ms
-    first = per_bucket.groupBy("day", "key").agg(F.min("bucket").alias("first_bucket"))
-    grid = first.select("day", "key", F.explode(
-        F.sequence(F.col("first_bucket"), F.lit(int(buckets_per_day - 1)))).alias("bucket"))
-    earlier = Window.partitionBy("day", "key").orderBy("bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carried = (grid.join(per_bucket, ["day", "key", "bucket"], "left")
-               .withColumn("carried_in", F.last("bucket_end", ignorenulls=True).over(earlier))
-               .select("day", "bucket", "key", "carried_in", "changes"))
+    first = per_tick.groupBy("day", "key").agg(F.min(F.struct("tick", "bucket")).alias("f"))
+    last_bucket = int(DAY_MS // bucket_ms - 1)
+    key_buckets = first.select("day", "key", F.col("f.tick").alias("first_tick"), F.explode(
+        F.sequence(F.col("f.bucket"), F.lit(last_bucket))).alias("bucket"))
     observed = per_tick.select("day", "bucket", "tick").distinct()
-    joined = observed.join(carried, ["day", "bucket"])
-    seen = F.filter(F.coalesce("changes", F.array()), lambda c: c["tick"] <= F.col("tick"))
-    value = F.coalesce(F.try_element_at(seen, F.lit(-1))["cum"], F.col("carried_in"))
+    if since is not None:
+        observed = observed.join(since, "day").filter(F.col("tick") >= F.col("since_tick")) \
+            .drop("since_tick")
+    grid = (observed.join(key_buckets, ["day", "bucket"])
+            .filter(F.col("tick") >= F.col("first_tick"))
+            .select("day", "tick", "key", F.lit(None).cast(per_tick.schema["tick_sum"].dataType)
+                    .alias("tick_sum"), F.lit(1).alias("is_grid")))
+    changes = per_tick.select("day", "tick", "key", "tick_sum", F.lit(0).alias("is_grid"))
+    running = Window.partitionBy("day", "key").orderBy("tick", "is_grid") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = changes.unionByName(grid).withColumn("value", F.sum("tick_sum").over(running))
     as_of = F.timestamp_millis((F.col("tick") + 1) * tick_ms - offset_millis(utc_offset))
-    return (joined.select("tick", "key", value.alias("value"))
-            .filter(F.col("value").isNotNull())
+    return (filled.filter(F.col("is_grid") == 1)
             .select(as_of.alias("as_of"), F.col("key").alias(key_col),
                     round_money(F.col("value")).alias("amount")))
 

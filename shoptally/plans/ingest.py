@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as I
+from ..operators.lateness import late_row_audit as late_row_audit_of
 from ..session import run_dir
 from ..sinks.topic import publish_orders
 from ..sources.schemas import ORDER_COLUMNS
@@ -51,3 +52,11 @@ def publish_json(spark: SparkSession, data_dir: str, target: str | None = None)
     published = spark.read.parquet(target).select(
         F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"), "value")
     return I.decode_orders(published).select(*ORDER_COLUMNS)
+
+
+def late_row_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3000) -> DataFrame:
+    """Accepted order messages per event-time hour, how many arrived late, and the worst lag."""
+    classified = I.classify_orders(_order_messages(spark, data_dir))
+    decoded = classified.filter(F.col("outcome") == "accepted").select(
+        "partition", "offset", "timestamp", "order_time_series")
+    return late_row_audit_of(decoded, delay_ms)

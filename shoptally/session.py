@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,15 +39,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints, state snapshots and lineage cuts all live below it,
-    so that they survive the loss of any executor.
+    so that they survive the loss of any executor.  A local-mode session
+    without the setting gets a fresh folder of its own (all its executors run
+    on one machine); any other session must name a shared folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) that every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS, S3, ...) that every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoptally-"))
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 

@@ -6,8 +6,9 @@ it was first shown.  Each micro-batch therefore:
 1. adds its per-tick sums (``operators.dashboard.tick_sums``) to a state table
    partitioned by local day and batch id -- the per-day snapshot of every
    category, quiet ones included;
-2. recomputes the board of the days it touched from that state, writes the
-   rows to ``<root>/board/batch_id=<n>`` and prints or publishes its lines.
+2. recomputes, from that state, the board of every tick at or after its
+   earliest sale in each day it touched, writes the rows to
+   ``<root>/board/batch_id=<n>`` and prints or publishes its lines.
 
 The final board is, per tick, the row of the newest batch that wrote it.
 State per day is bounded by ticks x categories, never by traffic.
@@ -67,19 +68,35 @@ def stream_dashboard(spark: SparkSession, sales: DataFrame, root: str, k: int =
             "batch_id", F.lit(batch_id).cast("bigint"))
         (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(state))
-        touched = spark.read.parquet(state).filter(F.col("batch_id") == batch_id) \
-            .select("day").distinct()
+        if not batch_ids_in(spark, state, batch_id):
+            return  # nothing countable in this batch: no tick changes
+        # Only ticks at or after the batch's earliest sale of each day can change.
+        since = (spark.read.parquet(state).filter(F.col("batch_id") == batch_id)
+                 .groupBy("day").agg(F.min("tick").alias("since_tick")))
         history = (spark.read.parquet(state).filter(F.col("batch_id") <= batch_id)
-                   .join(touched, "day", "left_semi"))
-        board = D.board_from_tick_sums(history, utc_offset=utc_offset)
-        rows = D.dashboard_rows(board, "category", k)
-        write_snapshot(rows, f"{root}/board", batch_id)
+                   .join(since.select("day"), "day", "left_semi"))
+        board = D.board_from_tick_sums(history, utc_offset=utc_offset, since=since)
+        if publish is not None:
+            board = board.persist()
+        write_snapshot(D.dashboard_rows(board, "category", k), f"{root}/board", batch_id)
         if publish is not None:
             publish(D.report_lines(board, "category", k, utc_offset), batch_id)
+            board.unpersist()
 
     return start(sales.writeStream.foreachBatch(write), f"{root}/checkpoints/dashboard", trigger)
 
 
+def batch_ids_in(spark: SparkSession, state: str, batch_id: int) -> bool:
+    """Whether the day-partitioned state table holds rows of ``batch_id`` (file listing only)."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(state)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return False
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{state}/day=*/batch_id={batch_id}")
+    return bool(fs.globStatus(pattern))
+
+
 def dashboard_result(spark: SparkSession, root: str) -> DataFrame:
     """The final board: per tick, the row of the newest batch that wrote it."""
     rows = spark.read.parquet(f"{root}/board")

@@ -106,3 +106,18 @@ def test_landing_job_one_row_per_message(spark):
         finish(landing.orders_to_jdbc_job(topic_source(spark, path=f"{root}/input/b*/*.parquet"),
                                           url, "orders", f"{root}/ck", props))
     assert jdbc.read_batch(spark, url, "orders", None, props).count() == 5
+
+
+def test_stream_dedupe_keeps_first_copy_across_batches(spark):
+    from shoptally.streaming.dedupe import decoded_first_copies
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    a, b = order_message(1000, 1), order_message(2000, 2)
+    rows = [("orders", 0, 0, "2026-01-01 00:00:00", a), ("orders", 0, 1, "2026-01-01 00:00:01", b)]
+    later = [("orders", 0, 2, "2026-01-01 00:00:05", a), ("orders", 0, 3, "2026-01-01 00:00:06", a)]
+    for i, batch in enumerate([rows, later]):
+        (spark.createDataFrame(batch, "topic string, partition int, offset long, timestamp string, value string")
+         .selectExpr("topic", "partition", "offset", "to_timestamp(timestamp) AS timestamp", "value")
+         .coalesce(1).write.parquet(f"{root}/input/b{i:05d}"))
+    stream = decoded_first_copies(topic_source(spark, path=f"{root}/input/b*/*.parquet"))
+    finish(metrics.append_to_files(stream, f"{root}/out", f"{root}/ck"))
+    assert sorted(r.offset for r in spark.read.parquet(f"{root}/out").collect()) == [0, 1]
