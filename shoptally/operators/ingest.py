@@ -97,7 +97,11 @@ def classify_messages(messages: DataFrame, fields, required,
                .otherwise("accepted"))
     accepted = outcome == "accepted"
     columns = [F.when(accepted, typed[name]).cast(t).alias(col) for name, col, t in fields]
-    return parsed.select(*[c for c in messages.columns], outcome.alias("outcome"), *columns)
+    # Emitted through a one-element generator: filters on the outcome then stay
+    # above it, so Catalyst cannot push them below the parse and run from_json
+    # twice per message.
+    row = F.struct(*[F.col(c) for c in messages.columns], outcome.alias("outcome"), *columns)
+    return parsed.select(F.inline(F.array(row)))
 
 
 def classify_orders(messages: DataFrame) -> DataFrame:
