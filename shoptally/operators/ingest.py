@@ -104,12 +104,14 @@ def classify_messages(messages: DataFrame, fields, required,
     return parsed.select(F.inline(F.array(row)))
 
 
-def classify_orders(messages: DataFrame) -> DataFrame:
-    return classify_messages(messages, ORDER_FIELDS, ORDER_REQUIRED)
+def classify_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Order messages with ``outcome`` and typed fields; ``keep`` picks the message columns kept."""
+    return classify_messages(messages.select(*(keep or messages.columns)), ORDER_FIELDS, ORDER_REQUIRED)
 
 
-def classify_users(messages: DataFrame) -> DataFrame:
-    return classify_messages(messages, USER_FIELDS, USER_REQUIRED)
+def classify_users(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Sign-up messages with ``outcome`` and typed fields; ``keep`` picks the message columns kept."""
+    return classify_messages(messages.select(*(keep or messages.columns)), USER_FIELDS, USER_REQUIRED)
 
 
 def _accepted(classified: DataFrame, fields) -> DataFrame:
@@ -119,12 +121,12 @@ def _accepted(classified: DataFrame, fields) -> DataFrame:
 
 def decode_orders(messages: DataFrame) -> DataFrame:
     """Typed 14-field orders of the accepted messages, with partition and offset."""
-    return _accepted(classify_orders(messages), ORDER_FIELDS)
+    return _accepted(classify_orders(messages, ["partition", "offset", "value"]), ORDER_FIELDS)
 
 
 def decode_users(messages: DataFrame) -> DataFrame:
     """Typed 10-field sign-ups of the accepted messages, with partition and offset."""
-    return _accepted(classify_users(messages), USER_FIELDS)
+    return _accepted(classify_users(messages, ["partition", "offset", "value"]), USER_FIELDS)
 
 
 def rejected(classified: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def rejected(classified: DataFrame) -> DataFrame:
 
 def split_malformed(messages: DataFrame) -> DataFrame:
     """Quarantine rows for order messages that decoding rejects."""
-    return rejected(classify_orders(messages))
+    return rejected(classify_orders(messages, ["partition", "offset", "value"]))
 
 
 def message_outcomes(classified: DataFrame) -> DataFrame:
@@ -146,8 +148,9 @@ def message_outcomes(classified: DataFrame) -> DataFrame:
 
 def message_reject_report(order_messages: DataFrame, user_messages: DataFrame) -> DataFrame:
     """Accepted, blank and rejected counts per topic partition, both topics at once."""
-    orders = classify_orders(order_messages).select("topic", "partition", "outcome")
-    users = classify_users(user_messages).select("topic", "partition", "outcome")
+    keep = ["topic", "partition", "value"]
+    orders = classify_orders(order_messages, keep).select("topic", "partition", "outcome")
+    users = classify_users(user_messages, keep).select("topic", "partition", "outcome")
     return message_outcomes(orders.unionByName(users))
 
 
@@ -167,7 +170,7 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 
 def dedupe_replayed_orders_messages(messages: DataFrame) -> DataFrame:
     """Decode order messages once per distinct value, counting the replays."""
-    kept = dedupe_messages(messages)
+    kept = dedupe_messages(messages.select("partition", "offset", "value"))
     decoded = classify_orders(kept).filter(F.col("outcome") == "accepted")
     return decoded.select("partition", "offset", *[c for _, c, _ in ORDER_FIELDS], "replays")
 

@@ -155,8 +155,10 @@ def daily_unique_visitors_exact(visits: DataFrame, utc_offset: str = LOCAL_UTC_O
 def latest_state(commands: DataFrame) -> DataFrame:
     """Plain values and hash fields that survive all writes and deletes.
 
-    A slot (key, field; field null for a plain value) survives when its last
-    write comes after every removal that reaches it: ``del`` of the key, a
+    One aggregate per slot (key, field; field null for a plain value) gives
+    its last write and last ``hdel``; one per key gives its ``del``, ``set``
+    and ``hset`` positions.  A slot survives when its last write comes after
+    every removal that reaches it: ``del`` of the key, a
     ``delprefix`` matching the key, ``hset`` on the key (plain values),
     ``set`` of the key or ``hdel`` of the field (hash fields).  Prefix deletes
     are matched by exploding each written key into its prefixes and joining
@@ -165,16 +167,20 @@ def latest_state(commands: DataFrame) -> DataFrame:
     op = F.col("op")
     pos = position()
     cmds = commands.filter(op.isin("set", "hset", "hdel", "del", "delprefix"))
-    writes = cmds.filter(op.isin("set", "hset")).select(
-        "cache_key", F.when(op == "hset", F.col("field")).alias("field"), "value", pos.alias("pos"))
-    last_write = writes.groupBy("cache_key", "field").agg(
-        F.max_by("value", "pos").alias("value"), F.max("pos").alias("written"))
+    write = op.isin("set", "hset")
+    slot_rows = cmds.filter(op.isin("set", "hset", "hdel")).select(
+        "cache_key", F.when(op != "set", F.col("field")).alias("field"), "value", write.alias("write"),
+        pos.alias("pos"))
+    last_write = (slot_rows.groupBy("cache_key", "field")
+             .agg(F.max_by(F.when(F.col("write"), F.struct("value")), F.when(F.col("write"), F.col("pos")))
+                  .getField("value").alias("value"),
+                  F.max(F.when(F.col("write"), F.col("pos"))).alias("written"),
+                  F.max(F.when(~F.col("write"), F.col("pos"))).alias("hdel_pos"))
+             .filter(F.col("written").isNotNull()))
     key_events = cmds.filter(op.isin("set", "hset", "del")).groupBy("cache_key").agg(
         F.max(F.when(op == "del", pos)).alias("del_pos"),
         F.max(F.when(op == "set", pos)).alias("set_pos"),
         F.max(F.when(op == "hset", pos)).alias("hset_pos"))
-    field_dels = cmds.filter(op == "hdel").groupBy("cache_key", "field").agg(
-        F.max(pos).alias("hdel_pos"))
     prefix_dels = cmds.filter(op == "delprefix").groupBy(F.col("cache_key").alias("prefix")).agg(
         F.max(pos).alias("prefix_pos"))
     keys = last_write.select("cache_key").distinct()
@@ -183,7 +189,6 @@ def latest_state(commands: DataFrame) -> DataFrame:
     key_prefix_dels = prefixes.join(prefix_dels, "prefix").groupBy("cache_key").agg(
         F.max("prefix_pos").alias("prefix_pos"))
     slots = (last_write.join(key_events, "cache_key", "left")
-             .join(field_dels, ["cache_key", "field"], "left")
              .join(key_prefix_dels, "cache_key", "left"))
     removed = F.greatest(
         F.col("del_pos"), F.col("prefix_pos"),
