@@ -105,15 +105,25 @@ def leaderboard(scores: DataFrame, start: int = 0, end: int = 9) -> DataFrame:
     """Members of each board ranked by score descending (ties: member descending).
 
     ``start`` and ``end`` are inclusive 0-based ranks; negative values count
-    from the end.  With non-negative bounds Spark limits each board before
-    the shuffle (WindowGroupLimit).
+    from the end.  When both bounds count from the same side, the range is the
+    top of the descending or ascending order and Spark keeps only that many
+    rows per board in every task before the shuffle (WindowGroupLimit); a
+    range counted from the end is then renumbered with the board's size from
+    a separate count.
     """
-    order = Window.partitionBy("cache_key").orderBy(F.col("score").desc(), F.col("member").desc())
-    ranked = scores.withColumn("rank", (F.row_number().over(order) - 1).cast("int"))
+    desc = Window.partitionBy("cache_key").orderBy(F.col("score").desc(), F.col("member").desc())
     if start >= 0 and end >= 0:
-        picked = ranked.filter(F.col("rank") <= end).filter(F.col("rank") >= start)
+        ranked = scores.withColumn("rank", (F.row_number().over(desc) - 1).cast("int"))
+        picked = ranked.filter((F.col("rank") <= end) & (F.col("rank") >= start))
+    elif start < 0 and end < 0:
+        asc = Window.partitionBy("cache_key").orderBy(F.col("score").asc(), F.col("member").asc())
+        from_end = scores.withColumn("_back", F.row_number().over(asc)).filter(F.col("_back") <= -start)
+        sizes = scores.groupBy("cache_key").agg(F.count(F.lit(1)).alias("_n"))
+        picked = (from_end.filter(F.col("_back") >= -end).join(sizes, "cache_key")
+                  .withColumn("rank", (F.col("_n") - F.col("_back")).cast("int")))
     else:
-        ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("cache_key")))
+        ranked = scores.withColumn("rank", (F.row_number().over(desc) - 1).cast("int")) \
+            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("cache_key")))
         lo = F.lit(start) if start >= 0 else F.col("_n") + start
         hi = F.lit(end) if end >= 0 else F.col("_n") + end
         picked = ranked.filter((F.col("rank") >= lo) & (F.col("rank") <= hi))

@@ -3,6 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def console_lines(df: DataFrame, label: str | None = None) -> DataFrame:
+    """One ``line`` per row: ``[label: ]col=value, ...`` built by Spark expressions."""
+    parts = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("None"))) for c in df.columns]
+    line = F.concat_ws(", ", *parts)
+    if label:
+        line = F.concat(F.lit(f"{label}: "), line)
+    return df.select(line.alias("line"))
 
 
 def console_sink(df: DataFrame, label: str | None = None):
@@ -18,12 +28,10 @@ def console_sink(df: DataFrame, label: str | None = None):
         if label:
             writer = writer.queryName(label)
         return writer
-    prefix = f"{label}: " if label else ""
-    columns = df.columns
 
     def show(rows):
         for row in rows:
-            print(prefix + ", ".join(f"{c}={row[c]}" for c in columns), flush=True)
+            print(row.line, flush=True)
 
-    df.foreachPartition(show)
+    console_lines(df, label).foreachPartition(show)
     return df

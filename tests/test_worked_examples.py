@@ -126,3 +126,18 @@ def test_leaderboard_and_range_count(spark):
     assert [r.member for r in keyed.leaderboard(scores, -2, -1).orderBy("rank").collect()] == ["c", "a"]
     row = keyed.score_range_count(scores, 5, 8).first()
     assert (row.in_range, row.members) == (2, 3)
+
+
+def test_leaderboard_ranges_agree_with_full_ranking(spark):
+    scores = spark.createDataFrame([("b1", m, float(s)) for m, s in
+                                    [("a", 5), ("b", 9), ("c", 5), ("d", 1), ("e", 7)]] + [("b2", "z", 3.0)],
+                                   "cache_key string, member string, score double")
+    full = {(r.cache_key, r.rank): r.member for r in keyed.leaderboard(scores, 0, 99).collect()}
+    assert [full[("b1", i)] for i in range(5)] == ["b", "e", "c", "a", "d"]
+    for start, end in [(-3, -1), (-2, -2), (1, -2), (-5, 2)]:
+        got = {(r.cache_key, r.rank): r.member for r in keyed.leaderboard(scores, start, end).collect()}
+        want = {}
+        for board, n in [("b1", 5), ("b2", 1)]:
+            lo, hi = (start if start >= 0 else n + start), (end if end >= 0 else n + end)
+            want.update({(board, r): full[(board, r)] for r in range(max(lo, 0), hi + 1) if r < n})
+        assert got == want, (start, end)
