@@ -36,7 +36,7 @@ def goods_type_day_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.ranked(board, "goods_type").select("as_of", "goods_type", "amount", "rank")
 
 
-# Reference SQL (DuckDB) stating what the dashboard queries return.
+# Equivalent SQL (DuckDB) stating what the dashboard queries return.
 
 _TICK_SUMS = """
 WITH s AS (

@@ -57,7 +57,7 @@ def ordered_history_last_n(spark: SparkSession, data_dir: str, n: int = 20) -> D
     return K.ordered_history_last_n(_commands(spark, data_dir), n)
 
 
-# Reference SQL (DuckDB) stating what the keyed queries return.
+# Equivalent SQL (DuckDB) stating what the keyed queries return.
 
 _POS = "ts, cmd_id"
 

@@ -103,7 +103,7 @@ def backfill_order_windows(spark: SparkSession, data_dir: str, target: str | Non
         "day", "dimension", "member", "window_start", "window_end", "units", "amount")
 
 
-# Reference SQL (DuckDB, tables registered as views by name) stating what the
+# Equivalent SQL (DuckDB, tables registered as views by name) stating what the
 # order queries return.  Tests compare each query with its statement.
 
 _AMOUNT = "CAST(CAST(total_price AS VARCHAR) AS DECIMAL(18,2))"

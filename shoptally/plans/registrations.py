@@ -58,7 +58,7 @@ def backfill_registration_windows(spark: SparkSession, data_dir: str,
         "day", "dimension", "member", "window_start", "window_end", "registrations", "last_source")
 
 
-# Reference SQL (DuckDB) stating what the sign-up queries return.
+# Equivalent SQL (DuckDB) stating what the sign-up queries return.
 
 _REGS = "CAST(COALESCE(SUM(register_label), 0) AS BIGINT) AS registrations"
 _HAS_TIME = "register_time_series IS NOT NULL"
