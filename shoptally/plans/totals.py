@@ -90,7 +90,11 @@ def totals_snapshot_refresh(spark: SparkSession, data_dir: str, root: str | None
 
 def kv_scalar_sink(spark: SparkSession, data_dir: str, root: str | None = None,
                    batch_id: int = 0) -> DataFrame:
-    """Publish the overall totals (add) and the latest-window stamp (replace)."""
+    """Publish the overall totals (add) and the latest-window stamp (replace).
+
+    The store snapshot of ``batch_id`` holds absolute values computed from the
+    stored ones, so writing the same batch again rewrites the same snapshot.
+    """
     root = root or run_dir(spark, "kv_store")
     store = _store(spark, data_dir)
     previous = T.stored_order_totals(store).filter(F.col("dimension") == "default")
@@ -104,8 +108,7 @@ def kv_scalar_sink(spark: SparkSession, data_dir: str, root: str | None = None,
                    F.lit(KV_ORDER_LATEST_WINDOW).alias("kv_key"),
                    F.lit(None).cast("string").alias("field"), "value")))
     keys = [f"{KV_ORDER_TOTAL}.units", f"{KV_ORDER_TOTAL}.amount", KV_ORDER_LATEST_WINDOW]
-    for _ in range(2):  # a replayed batch rewrites the same absolute values
-        path = kv.write_store(store, updates, root, batch_id)
+    path = kv.write_store(store, updates, root, batch_id)
     return spark.read.parquet(path).filter(F.col("kv_key").isin(keys)).select("kv_key", "value")
 
 
@@ -134,7 +137,6 @@ def kv_hash_sink(spark: SparkSession, data_dir: str, root: str | None = None,
     updates = member_updates.unionByName(ranking_updates)
     keys = ([f"orders.{d}.{m}" for d in T.ORDER_TOTAL_DIMENSIONS for m in ("units", "amount")]
             + [KV_ORDER_RANKING])
-    for _ in range(2):  # a replayed batch rewrites the same absolute values
-        path = kv.write_store(store, updates, root, batch_id)
+    path = kv.write_store(store, updates, root, batch_id)
     return (spark.read.parquet(path).filter(F.col("kv_key").isin(keys))
             .select("kv_key", "field", "value"))

@@ -64,3 +64,16 @@ def test_insert_select_by_position(spark):
     catalog.insert_select(spark, f"src_{suffix}", f"tgt_{suffix}", ["id", "amount"])
     rows = [(r.order_id, str(r.total_amount)) for r in spark.table(f"tgt_{suffix}").collect()]
     assert rows == [("x", "2.50"), ("x", "2.50")]
+
+
+def test_store_batch_rewrite_changes_nothing(spark, sf_dir):
+    from shoptally.plans import totals as total_plans
+    from shoptally.session import run_dir
+    root = run_dir(spark, "kv_rewrite")
+    first = sorted(tuple(r) for r in total_plans.kv_hash_sink(spark, sf_dir, root, batch_id=3).collect())
+    again = sorted(tuple(r) for r in total_plans.kv_hash_sink(spark, sf_dir, root, batch_id=3).collect())
+    assert first == again
+    scalar = {r.kv_key: r.value for r in total_plans.kv_scalar_sink(spark, sf_dir, root, batch_id=4).collect()}
+    assert scalar == {r.kv_key: r.value for r in
+                      total_plans.kv_scalar_sink(spark, sf_dir, root, batch_id=4).collect()}
+    assert scalar["orders.total.amount"].count(".") == 1 and len(scalar["orders.total.amount"].split(".")[1]) == 2
