@@ -9,6 +9,8 @@ values, lifetimes and list contents.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,17 +218,29 @@ def hash_field_map(state: DataFrame) -> DataFrame:
                  .alias("fields")))
 
 
+def instant_millis(text: str) -> int:
+    """Epoch milliseconds of an ISO date-time; one without an offset is read as UTC."""
+    moment = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return int(moment.timestamp() * 1000)
+
+
 def active_as_of(commands: DataFrame, as_of: str) -> DataFrame:
-    """Keys whose latest ``expire`` (at or before ``as_of``) has not run out at ``as_of``."""
-    at = F.to_timestamp(F.lit(as_of))
-    rows = commands.filter((F.col("op") == "expire") & F.col("ttl_ms").isNotNull() & (F.col("ts") <= at))
+    """Keys whose latest ``expire`` (at or before ``as_of``) has not run out at ``as_of``.
+
+    ``as_of`` is an ISO date-time; without an offset it is UTC.
+    """
+    at_ms = F.lit(instant_millis(as_of))
+    rows = commands.filter((F.col("op") == "expire") & F.col("ttl_ms").isNotNull()
+                           & (F.unix_millis("ts") <= at_ms))
     latest = rows.groupBy("cache_key").agg(
         F.max_by(F.struct("ts", "ttl_ms"), position()).alias("e"))
     expires_ms = F.unix_millis("e.ts") + F.col("e.ttl_ms")
     out = latest.select("cache_key", expires_ms.alias("expires_ms"))
-    return (out.filter(F.col("expires_ms") > F.unix_millis(at))
+    return (out.filter(F.col("expires_ms") > at_ms)
             .select("cache_key", F.timestamp_millis("expires_ms").alias("expires_at"),
-                    (F.col("expires_ms") - F.unix_millis(at)).alias("remaining_ms")))
+                    (F.col("expires_ms") - at_ms).alias("remaining_ms")))
 
 
 def _appends(commands: DataFrame) -> DataFrame:

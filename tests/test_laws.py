@@ -51,3 +51,26 @@ def test_two_step_snapshot_refresh_equals_one_step(spark, sf_dir):
     two_steps = rows_of(total_plans.totals_snapshot_refresh(spark, sf_dir).collect())
     one_step = rows_of(total_plans.accumulate_totals(spark, sf_dir).collect())
     assert two_steps == one_step
+
+
+ZONE_JOBS = [orders.slot_units_by_gender, orders.hourly_sales_by_goods_type, orders.daily_unique_buyers,
+             orders.backfill_order_windows, quality.validate_registrations, quality.validate_date_order,
+             quality.validate_identity_fields, keyed.daily_unique_visitors_exact, keyed.active_as_of,
+             dashboard.goods_type_day_to_date, dashboard.dashboard_report_line]
+
+
+def _as_instants(df):
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name)
+            for f in df.schema.fields]
+    return rows_of(df.select(*cols).collect())
+
+
+@pytest.mark.parametrize("job", ZONE_JOBS, ids=[j.__name__ for j in ZONE_JOBS])
+def test_results_do_not_depend_on_session_zone(spark, odd_dir, job):
+    utc = _as_instants(job(spark, odd_dir))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = _as_instants(job(spark, odd_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == elsewhere
