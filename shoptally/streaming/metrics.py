@@ -21,9 +21,7 @@ from ..operators import quality as Q
 from ..operators import registrations as R
 from ..operators import sales as S
 from ..operators import totals as T
-from ..operators.dimensions import (OVERALL, counted_orders, counted_users, member_column,
-                                    order_dimension_rows, user_dimension_rows)
-from ..config import ORDER_DIMENSIONS
+from ..operators.dimensions import OVERALL, counted_orders, order_dimension_rows, user_dimension_rows
 from ..sinks.snapshots import latest_snapshot, write_snapshot
 from .runner import start
 
@@ -144,6 +142,8 @@ def _windows_writer(spark: SparkSession, table: str, totals_root: str | None,
         rows = (batch.withColumn("day", local_day("window_start", utc_offset))
                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))).persist()
         try:
+            if rows.isEmpty():
+                return  # no window closed: the table and the totals stay as they are
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day", "batch_id").parquet(table))
             if totals_root is None:

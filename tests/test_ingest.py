@@ -1,6 +1,5 @@
 """Message decoding: every message gets exactly one outcome; typed fields are checked."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoptally.operators import ingest

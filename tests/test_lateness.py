@@ -1,6 +1,5 @@
 """Late-row flags and the late-row audit against a direct scan in arrival order."""
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from shoptally.operators import ingest

@@ -4,7 +4,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shoptally.operators.ingest import decode_orders
 from shoptally.sinks import jdbc
 from shoptally.sinks.snapshots import latest_snapshot
 from shoptally.sources.schemas import MESSAGE_SCHEMA
