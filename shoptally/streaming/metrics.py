@@ -22,6 +22,7 @@ from ..operators import registrations as R
 from ..operators import sales as S
 from ..operators import totals as T
 from ..operators.dimensions import OVERALL, counted_orders, order_dimension_rows, user_dimension_rows
+from ..sinks.kv import publish
 from ..sinks.snapshots import latest_snapshot, write_snapshot
 from .runner import start
 
@@ -136,8 +137,13 @@ def append_to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | N
 
 def _windows_writer(spark: SparkSession, table: str, totals_root: str | None,
                     measures: dict[str, str], totals_dims: list[str], seed: DataFrame | None,
-                    utc_offset: str):
-    """foreachBatch writer: closed windows to the day-partitioned table, then totals."""
+                    utc_offset: str, store_entries=None, store_client=None):
+    """foreachBatch writer: closed windows to the day-partitioned table, then totals.
+
+    With ``store_client`` (a factory, see ``sinks.kv.publish``) the totals of
+    the members that changed are also published to the live store, as
+    absolute values, after the snapshot is committed.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("day", local_day("window_start", utc_offset))
                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))).persist()
@@ -154,7 +160,11 @@ def _windows_writer(spark: SparkSession, table: str, totals_root: str | None,
             if base is None:
                 base = seed if seed is not None else new.limit(0)
             fresh = T.accumulate_totals(base, new, ["dimension", "member"], measures)
-            write_snapshot(fresh, totals_root, batch_id)
+            path = write_snapshot(fresh, totals_root, batch_id)
+            if store_client is not None:
+                changed = spark.read.parquet(path).join(new.select("dimension", "member"),
+                                                        ["dimension", "member"], "left_semi")
+                publish(store_entries(changed), store_client)
         finally:
             rows.unpersist()
     return write
@@ -162,14 +172,16 @@ def _windows_writer(spark: SparkSession, table: str, totals_root: str | None,
 
 def order_metrics_job(spark: SparkSession, messages: DataFrame, root: str,
                       stored_totals: DataFrame | None = None, trigger: dict | None = None,
-                      delay: str = ORDER_WATERMARK, utc_offset: str = LOCAL_UTC_OFFSET) -> list[StreamingQuery]:
+                      delay: str = ORDER_WATERMARK, utc_offset: str = LOCAL_UTC_OFFSET,
+                      store_client=None) -> list[StreamingQuery]:
     """The order statistics job.
 
     * rejected messages -> ``<root>/quarantine`` with a reason;
     * closed one-minute windows of every dimension -> ``<root>/windows``,
       partitioned by local day and batch id;
     * running totals (stored totals plus all closed windows) ->
-      ``<root>/totals/batch_id=<n>``, absolute values per batch.
+      ``<root>/totals/batch_id=<n>``, absolute values per batch, and to the
+      live store through ``store_client`` when one is given.
 
     Checkpoints live in ``<root>/checkpoints``; restarting with the same
     ``root`` resumes exactly where the last committed batch ended.
@@ -178,7 +190,8 @@ def order_metrics_job(spark: SparkSession, messages: DataFrame, root: str,
                           f"{root}/checkpoints/quarantine", trigger)
     windows = order_windows_stream(messages, ORDER_JOB_DIMENSIONS, delay)
     writer = _windows_writer(spark, f"{root}/windows", f"{root}/totals", T.ORDER_MEASURES,
-                             ORDER_TOTAL_DIMENSIONS, stored_totals, utc_offset)
+                             ORDER_TOTAL_DIMENSIONS, stored_totals, utc_offset,
+                             T.order_store_entries, store_client)
     q_windows = start(windows.writeStream.outputMode("append").foreachBatch(writer),
                       f"{root}/checkpoints/windows", trigger)
     return [q_reject, q_windows]
@@ -187,13 +200,15 @@ def order_metrics_job(spark: SparkSession, messages: DataFrame, root: str,
 def registration_metrics_job(spark: SparkSession, messages: DataFrame, root: str,
                              stored_totals: DataFrame | None = None, trigger: dict | None = None,
                              delay: str = REGISTRATION_WATERMARK,
-                             utc_offset: str = LOCAL_UTC_OFFSET) -> list[StreamingQuery]:
+                             utc_offset: str = LOCAL_UTC_OFFSET,
+                             store_client=None) -> list[StreamingQuery]:
     """The sign-up statistics job: quarantine, 30-second windows and totals, as for orders."""
     q_reject = quarantine(messages, I.classify_users, f"{root}/quarantine",
                           f"{root}/checkpoints/quarantine", trigger)
     windows = registration_windows_stream(messages, USER_JOB_DIMENSIONS, delay)
     writer = _windows_writer(spark, f"{root}/windows", f"{root}/totals", T.USER_MEASURES,
-                             USER_JOB_DIMENSIONS, stored_totals, utc_offset)
+                             USER_JOB_DIMENSIONS, stored_totals, utc_offset,
+                             T.user_store_entries, store_client)
     q_windows = start(windows.writeStream.outputMode("append").foreachBatch(writer),
                       f"{root}/checkpoints/windows", trigger)
     return [q_reject, q_windows]

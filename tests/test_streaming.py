@@ -120,3 +120,43 @@ def test_stream_dedupe_keeps_first_copy_across_batches(spark):
     stream = decoded_first_copies(topic_source(spark, path=f"{root}/input/b*/*.parquet"))
     finish(metrics.append_to_files(stream, f"{root}/out", f"{root}/ck"))
     assert sorted(r.offset for r in spark.read.parquet(f"{root}/out").collect()) == [0, 1]
+
+
+class RecordingClient:
+    """A stand-in store client, made up for the test: one file of commands per partition and batch."""
+
+    def __init__(self, folder):
+        import os
+        import time
+        import uuid
+        self.out = open(os.path.join(folder, f"{time.time_ns()}-{uuid.uuid4().hex}.txt"), "w")
+
+    def set(self, key, value):
+        self.out.write(f"{key}\t\t{value}\n")
+
+    def hset(self, key, field, value):
+        self.out.write(f"{key}\t{field}\t{value}\n")
+
+    def close(self):
+        self.out.close()
+
+
+def test_order_job_publishes_absolute_totals(spark):
+    import glob
+    from shoptally.operators import totals as T
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sent = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(3):
+        write_batch_file(spark, root, i, [order_message(60_000 * i + 100 * j, 1, user=f"u{j}") for j in range(4)],
+                         4 * i)
+    finish(*metrics.order_metrics_job(spark, topic_source(spark, path=f"{root}/input/b*/*.parquet"),
+                                      f"{root}/job", store_client=lambda: RecordingClient(sent)))
+    store = {}
+    for path in sorted(glob.glob(f"{sent}/*.txt")):
+        for line in open(path):
+            key, field, value = line.rstrip("\n").split("\t")
+            store[(key, field or None)] = value
+    want = {(r.kv_key, r.field): r.value for r in
+            T.order_store_entries(latest_snapshot(spark, f"{root}/job/totals")).collect()}
+    # Only the first minute has closed: the watermark (last event 120.3 s minus 3 s) is short of 120 s.
+    assert store == want and store[("orders.total.units", None)] == "4"
