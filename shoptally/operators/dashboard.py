@@ -124,11 +124,20 @@ def ranked(board: DataFrame, key_col: str = "goods_type") -> DataFrame:
 
 
 def dashboard_rows(board: DataFrame, key_col: str = "category", k: int = 3) -> DataFrame:
-    """One row per tick: ``as_of, total, top1..topk`` (null when fewer keys)."""
-    totals = day_to_date_total(board)
-    top = top_keys(board, key_col, k).groupBy("as_of").agg(
-        *[F.max(F.when(F.col("rank") == r, F.col(key_col))).alias(f"top{r}") for r in range(1, k + 1)])
-    return totals.join(top, "as_of").select("as_of", "total", *[f"top{r}" for r in range(1, k + 1)])
+    """One row per tick: ``as_of, total, top1..topk`` (null when fewer keys).
+
+    The total, the ranks and the pivot all partition by tick, so the plan
+    needs a single exchange.
+    """
+    by_tick = Window.partitionBy("as_of")
+    order = by_tick.orderBy(F.col("amount").desc(), F.col(key_col).asc())
+    ranked = board.select("as_of", key_col,
+                          F.sum("amount").over(by_tick).alias("total"),
+                          F.row_number().over(order).alias("rank"))
+    return (ranked.filter(F.col("rank") <= k).groupBy("as_of")
+            .agg(F.max("total").cast(MONEY_SUM).alias("total"),
+                 *[F.max(F.when(F.col("rank") == r, F.col(key_col))).alias(f"top{r}")
+                   for r in range(1, k + 1)]))
 
 
 def report_lines(board: DataFrame, key_col: str = "category", k: int = 3,
