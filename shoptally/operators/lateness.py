@@ -53,14 +53,16 @@ def late_flags(decoded: DataFrame, delay_ms: int = 3000, block_size: int = 100_0
 
 
 def late_row_audit(decoded: DataFrame, delay_ms: int = 3000,
-                   block_micros: int = 60_000_000, offset_block: int = 100_000) -> DataFrame:
+                   block_micros: int = 60_000_000, offset_block: int = 100_000,
+                   time_col: str = "order_time_series") -> DataFrame:
     """Accepted, late and worst lag per event-time hour, by arrival order.
 
     A row arrived before another when its broker timestamp is smaller, or
-    when it is in the same partition at a smaller offset.
+    when it is in the same partition at a smaller offset.  ``time_col`` holds
+    the event time in epoch milliseconds.
     """
     rows = decoded.select("partition", "offset", F.unix_micros("timestamp").alias("arrival"),
-                          F.col("order_time_series").alias("ms"))
+                          F.col(time_col).alias("ms"))
     by_time = strict_prefix_max(rows, "ms", "arrival", F.floor(F.col("arrival") / block_micros),
                                 out="prior_by_time")
     by_offset = strict_prefix_max(by_time, "ms", "offset", F.floor(F.col("offset") / offset_block),

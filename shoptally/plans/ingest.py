@@ -60,3 +60,11 @@ def late_row_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3000) ->
     decoded = classified.filter(F.col("outcome") == "accepted").select(
         "partition", "offset", "timestamp", "order_time_series")
     return late_row_audit_of(decoded, delay_ms)
+
+
+def registration_late_row_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3000) -> DataFrame:
+    """Accepted sign-up messages per event-time hour, how many arrived late, and the worst lag."""
+    classified = I.classify_users(read_table(spark, data_dir, "user_messages"))
+    decoded = classified.filter(F.col("outcome") == "accepted").select(
+        "partition", "offset", "timestamp", "register_time_series")
+    return late_row_audit_of(decoded, delay_ms, time_col="register_time_series")

@@ -1,5 +1,6 @@
 """Late-row flags and the late-row audit against a direct scan in arrival order."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoptally.operators import ingest
@@ -7,14 +8,17 @@ from shoptally.operators.lateness import late_flags, late_row_audit
 from shoptally.sources.tables import read_table
 
 
-def _decoded(spark, sf_dir):
-    classified = ingest.classify_orders(read_table(spark, sf_dir, "order_messages"))
+def _decoded(spark, sf_dir, table="order_messages", time_col="order_time_series"):
+    classify = ingest.classify_orders if table == "order_messages" else ingest.classify_users
+    classified = classify(read_table(spark, sf_dir, table))
     return classified.filter(F.col("outcome") == "accepted").select(
-        "partition", "offset", "timestamp", "order_time_series")
+        "partition", "offset", "timestamp", F.col(time_col).alias("order_time_series"))
 
 
-def test_audit_equals_scan(spark, sf_dir):
-    decoded = _decoded(spark, sf_dir)
+@pytest.mark.parametrize("table,time_col", [("order_messages", "order_time_series"),
+                                            ("user_messages", "register_time_series")])
+def test_audit_equals_scan(spark, sf_dir, table, time_col):
+    decoded = _decoded(spark, sf_dir, table, time_col)
     rows = decoded.toPandas()
     rows["arrival"] = rows["timestamp"].astype("int64")
     want = {}
