@@ -21,7 +21,6 @@ def build_session(master: str | None = None, app_name: str = "shoptally",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
