@@ -13,18 +13,22 @@ def _board(spark, data_dir):
 
 
 def day_to_date_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's sales since local midnight at every observed one-second tick."""
     return _board(spark, data_dir)
 
 
 def day_to_date_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grand day-to-date total per tick: the sum of the rounded category totals."""
     return D.day_to_date_total(_board(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k largest day-to-date category totals per tick, ties by category name."""
     return D.top_keys(_board(spark, data_dir), "category", k)
 
 
 def dashboard_report_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text line per tick: local time, grand total and the ordered top three."""
     return D.report_lines(_board(spark, data_dir))
 
 

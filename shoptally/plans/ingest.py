@@ -18,14 +18,17 @@ def _order_messages(spark, data_dir):
 
 
 def drop_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages holding at least one character that is not white space."""
     return I.drop_blank(_order_messages(spark, data_dir)).select("partition", "offset", "value")
 
 
 def decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed orders of the accepted order messages, with partition and offset."""
     return I.decode_orders(_order_messages(spark, data_dir))
 
 
 def decode_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sign-ups of the accepted sign-up messages, with partition and offset."""
     return I.decode_users(read_table(spark, data_dir, "user_messages"))
 
 
@@ -37,11 +40,13 @@ def split_malformed(spark: SparkSession, data_dir: str, quarantine: str | None =
 
 
 def message_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted, blank and rejected message counts per topic, partition and outcome."""
     return I.message_reject_report(_order_messages(spark, data_dir),
                                    read_table(spark, data_dir, "user_messages"))
 
 
 def dedupe_replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages decoded once per distinct value, with the number of replays."""
     return I.dedupe_replayed_orders_messages(_order_messages(spark, data_dir))
 
 

@@ -13,34 +13,42 @@ def _commands(spark, data_dir):
 
 
 def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed counter value and command count per key and hash field."""
     return K.counter_totals(_commands(spark, data_dir))
 
 
 def floored_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance of each key after every increment or decrement, never below zero."""
     return K.floored_balance(_commands(spark, data_dir))
 
 
 def leaderboard(spark: SparkSession, data_dir: str, start: int = 0, end: int = 9) -> DataFrame:
+    """Members of each score board ranked by final score, within a rank range."""
     return K.leaderboard(K.final_scores(_commands(spark, data_dir)), start, end)
 
 
 def score_range_count(spark: SparkSession, data_dir: str, lo: float = 100.0, hi: float = 200.0) -> DataFrame:
+    """Members per board whose final score lies within [lo, hi], and all members."""
     return K.score_range_count(K.final_scores(_commands(spark, data_dir)), lo, hi)
 
 
 def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors per page and local day (HyperLogLog)."""
     return K.daily_unique_visitors(read_table(spark, data_dir, "page_visits"))
 
 
 def daily_unique_visitors_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct visitors per page and local day."""
     return K.daily_unique_visitors_exact(read_table(spark, data_dir, "page_visits"))
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain values and hash fields of the cache after all writes and deletes."""
     return K.latest_state(_commands(spark, data_dir))
 
 
 def hash_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current fields of each hash key as one map."""
     return K.hash_field_map(K.latest_state(_commands(spark, data_dir)))
 
 
@@ -50,10 +58,12 @@ def active_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-11-11 12
 
 
 def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every list's appended values in order, and its length."""
     return K.ordered_history(_commands(spark, data_dir))
 
 
 def ordered_history_last_n(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The last n values appended to each list, and the list's length."""
     return K.ordered_history_last_n(_commands(spark, data_dir), n)
 
 

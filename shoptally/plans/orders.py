@@ -30,14 +30,17 @@ def sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time units and amount per gender."""
     return S.sales_by(_orders(spark, data_dir), "gender")
 
 
 def sales_by_goods_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time units and amount per goods type."""
     return S.sales_by(_orders(spark, data_dir), "goods_type")
 
 
 def sales_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time units and amount per brand."""
     return S.sales_by(_orders(spark, data_dir), "brand")
 
 
@@ -47,10 +50,12 @@ def sales_by_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single orders whose total price is strictly above 3000."""
     return S.high_value_orders(_orders(spark, data_dir))
 
 
 def high_value_spend_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per buyer over single orders above 3000."""
     return S.high_value_spend_by_user(_orders(spark, data_dir))
 
 
@@ -60,22 +65,27 @@ def high_value_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 
 def latest_window_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End and units of the latest one-minute overall window, as text."""
     return S.latest_window_units(_orders(spark, data_dir))
 
 
 def slot_units_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per gender per ten-minute time-of-day slot, all days together."""
     return S.slot_units_by_gender(_orders(spark, data_dir))
 
 
 def slot_profile_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map of gender to units per ten-minute time-of-day slot."""
     return S.slot_profile_maps(S.slot_units_by_gender(_orders(spark, data_dir)))
 
 
 def hourly_sales_by_goods_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and amount per goods type per local hour."""
     return S.hourly_sales(_orders(spark, data_dir), "goods_type")
 
 
 def daily_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyer names per goods type per local day (HyperLogLog)."""
     return S.daily_unique_buyers(_orders(spark, data_dir))
 
 
@@ -85,6 +95,7 @@ def dedupe_replayed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids carried by two or more different rows."""
     return S.order_id_collisions(_orders(spark, data_dir))
 
 

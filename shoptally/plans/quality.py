@@ -25,29 +25,35 @@ def _checked(spark: SparkSession, tagged: DataFrame, job: str,
 
 
 def validate_account_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member profiles tagged with the account rules they fail; clean and quarantined rows written."""
     tagged = Q.validate(_profiles(spark, data_dir), Q.account_rules(), ["profile_id"])
     return _checked(spark, tagged, "account_checks")
 
 
 def validate_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member profiles tagged with the contact rules they fail; quarantined rows written."""
     tagged = Q.validate(_profiles(spark, data_dir), Q.contact_rules(), ["profile_id"])
     return _checked(spark, tagged, "contact_checks")
 
 
 def validate_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member profiles tagged with the birth-date and identity-number rules they fail."""
     return Q.validate(_profiles(spark, data_dir), Q.identity_rules(), ["profile_id"])
 
 
 def validate_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each member's last login is strictly later than registration."""
     rule = Q.date_order_rules()["login_after_register"]
     return _profiles(spark, data_dir).select("profile_id", rule.alias("passed"))
 
 
 def profile_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked and failed profile counts per rule, in one scan."""
     return Q.quality_report(_profiles(spark, data_dir), Q.profile_rules())
 
 
 def validate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed sign-ups tagged with the field rules they fail; clean and quarantined rows written."""
     tagged = Q.validate(read_table(spark, data_dir, "registrations"), Q.registration_rules())
     return _checked(spark, tagged, "registration_checks")
 

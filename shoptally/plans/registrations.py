@@ -15,6 +15,7 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_user_dimension(spark: SparkSession, data_dir: str, dim: str = "address") -> DataFrame:
+    """Each sign-up with an event time as (member, label, source, event_time) for ``dim``."""
     return _project(_users(spark, data_dir), dim)
 
 
@@ -24,26 +25,32 @@ def window_registrations(spark: SparkSession, data_dir: str, dim: str = "gender"
 
 
 def registrations_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time sum of sign-up labels."""
     return R.registrations_by(_users(spark, data_dir), "default")
 
 
 def registrations_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time sum of sign-up labels per gender."""
     return R.registrations_by(_users(spark, data_dir), "gender")
 
 
 def registrations_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time sum of sign-up labels per region."""
     return R.registrations_by(_users(spark, data_dir), "address")
 
 
 def registrations_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time sum of sign-up labels per exact age text."""
     return R.registrations_by(_users(spark, data_dir), "age")
 
 
 def registrations_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of sign-up labels per user id."""
     return R.registrations_by(_users(spark, data_dir), "user_id")
 
 
 def registrations_by_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time sign-up sums of every dimension from one scan."""
     return R.registrations_by_all_dimensions(_users(spark, data_dir))
 
 
