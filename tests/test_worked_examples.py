@@ -141,3 +141,11 @@ def test_leaderboard_ranges_agree_with_full_ranking(spark):
             lo, hi = (start if start >= 0 else n + start), (end if end >= 0 else n + end)
             want.update({(board, r): full[(board, r)] for r in range(max(lo, 0), hi + 1) if r < n})
         assert got == want, (start, end)
+
+
+def test_metric_entries_are_plain_text(spark):
+    totals_df = spark.createDataFrame([("a", 3, D("1500")), ("b", 0, D("0.1")), (None, 7, D("12345678901.5"))],
+                                      "member string, units long, amount decimal(28,2)")
+    got = {(r.member, r.measure): r.value for r in totals.metric_entries(totals_df).collect()}
+    assert got == {("a", "units"): "3", ("a", "amount"): "1500.00", ("b", "units"): "0",
+                   ("b", "amount"): "0.10", (None, "units"): "7", (None, "amount"): "12345678901.50"}
