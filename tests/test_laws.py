@@ -74,3 +74,16 @@ def test_results_do_not_depend_on_session_zone(spark, odd_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == elsewhere
+
+
+def test_hours_and_totals_equal_sums_of_minutes(spark, odd_dir):
+    from shoptally.functions.time import local_hour_start
+    from shoptally.operators.dimensions import project_order_dimension
+    events = read_table(spark, odd_dir, "order_events")
+    minutes = sales.window_sales(project_order_dimension(events, "goods_type"))
+    by_hour = (minutes.groupBy(local_hour_start("window_start").alias("hour_start"), F.col("member").alias("goods_type"))
+               .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount")))
+    assert rows_of(by_hour.collect()) == rows_of(sales.hourly_sales(events, "goods_type").collect())
+    overall = sales.window_sales(project_order_dimension(events)).agg(F.sum("units"), F.sum("amount")).first()
+    total = sales.sales_by(events).first()
+    assert (overall[0], overall[1]) == (total.units, total.amount)
