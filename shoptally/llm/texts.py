@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PART_BYTES = 1 << 20
+_SPANS = 200_000
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -81,6 +82,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     """A 64-bit hash of each span of bytes, each byte taken as ``values[byte]``; spans don't overlap and aren't empty."""
     if not len(starts):
         return np.zeros(0, np.uint64)
+    if len(starts) > _SPANS:  # a few at a time, as the arrays below take many times the bytes
+        return np.concatenate([span_hashes(data, starts[i:i + _SPANS], ends[i:i + _SPANS], values)
+                               for i in range(0, len(starts), _SPANS)])
     lengths = ends - starts
     first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
