@@ -104,8 +104,8 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 40, least_docs: int =
     found = (docs.select(F.struct(*others).alias("row"), "doc_id", lines.alias("lines"))
              .join(dropped, "doc_id", "left"))
     kept = F.filter("lines", lambda line, i: ~F.array_contains("gone", i))
-    return found.select(
-        *(F.col("row").getField(c).alias(c) for c in others),
-        F.array_join(F.when(F.col("gone").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text"),
+    found = found.select(
+        "row", F.array_join(F.when(F.col("gone").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_dropped"))
+    return found.select(*(F.col("row").getField(c).alias(c) for c in others), "text", "n_lines", "n_dropped")
