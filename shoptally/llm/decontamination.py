@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import parts, words
 
 _BUCKETS = 1 << 18
@@ -196,7 +197,7 @@ def _hashed(batches):
                 ["item_id", "hashes"])
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.6, common: float = 0.5, answers: int = 5,
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, common: float = 0.5, answers: int = 5,
                       rank: int = 128, least_words: int = 8, group_words: int = 50_000) -> DataFrame:
     """Documents that hold an item of ``benchmark``, whole or reworded.
 
@@ -212,8 +213,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.6
     the documents for each, which bounds what is sent to the tasks.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = (benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    ship_package(spark)
+    text = F.lower(F.col("text").cast("string")).alias("text")  # beyond A-Z, too: some copies are in capitals
+    docs = docs.select(F.col("doc_id").cast("long"), text)
+    items = (benchmark.select(F.col("item_id").cast("string"), text)
              .mapInArrow(_hashed, "item_id string, hashes array<long>").filter(F.size("hashes") >= least_words)
              .dropDuplicates())
     total = items.agg(F.sum(F.size("hashes"))).first()[0] or 0

@@ -17,6 +17,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shoptally.llm.shipping import ship_package
+
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
 a an and are as at be but by for from had has have he her his if in is it its not of on or she that the their they this
@@ -144,6 +146,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null or empty page has an empty text.  Other columns stay as they are, but
     for former ones named ``text`` and ``n_chars``; one row comes out for each.
     """
+    ship_package(pages.sparkSession)
     others = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
     row = F.struct(*others) if others else F.struct(F.lit(0).alias("none"))
     pages = pages.select(row.alias("row"), F.col("html").cast("string"))

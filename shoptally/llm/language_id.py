@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import parts
 
 _BUCKETS = 4096
@@ -94,6 +95,7 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, clusters: int = 4, p
     columns of the new names.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n))) if sizes else F.lit(None)

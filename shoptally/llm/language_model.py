@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shoptally.llm.scratch import Scratch
+from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import mixed, parts, words
 
 _BLOCK_BYTES = 8 << 20
@@ -165,13 +166,13 @@ class LogFrequencyFilter:
         return out
 
 
-def _scorer(held, total: int, distinct: int, prior: float):
+def _scorer(held, total: int, distinct: int, weight: float):
     """The function that scores a block, for a broadcast filter."""
-    return lambda table, answers: _scored(table, answers, held.value, total, distinct, prior)
+    return lambda table, answers: _scored(table, answers, held.value, total, distinct, weight)
 
 
 def _scored(table: pa.Table, answers: pa.Table, held: LogFrequencyFilter, total: int, distinct: int,
-            prior: float) -> pa.Table:
+            weight: float) -> pa.Table:
     """Scores of a block's documents; ``answers`` are the counts of its words, by segment and so in the words' order."""
     out = []
     counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in answers.sort_by("segment")["counts"]])
@@ -181,7 +182,8 @@ def _scored(table: pa.Table, answers: pa.Table, held: LogFrequencyFilter, total:
         single = (counts + 0.1) / (total + 0.1 * (distinct + 1))
         pair = held.counts(_pairs(hashes, tokens))
         mine = pair >= 0
-        probability = (np.maximum(pair, 0) + prior * single[tokens]) / (np.maximum(counts[_before(tokens)], pair) + prior)
+        followed = np.maximum(pair, 0) / np.maximum(np.maximum(counts[_before(tokens)], pair), 1)
+        probability = weight * followed + (1 - weight) * single[tokens]
         firsts = np.concatenate(([0], np.cumsum(table["lengths"][i].as_py())[:-1]))
         out.append(pa.table({
             "doc_id": pa.array(table["doc_ids"][i].as_py(), pa.int64()),
@@ -194,15 +196,16 @@ def _scored(table: pa.Table, answers: pa.Table, held: LogFrequencyFilter, total:
     return pa.concat_tables(out)
 
 
-def language_model_scores(docs: DataFrame, trained, prior: float = 8.0, broadcast_bytes: int = 128 << 20) -> DataFrame:
+def language_model_scores(docs: DataFrame, trained, weight: float = 0.03, broadcast_bytes: int = 128 << 20) -> DataFrame:
     """Log10 probability of every whole text under a model learned from the rows where ``trained`` holds.
 
     ``docs`` has an integer ``doc_id`` and ``text`` (null: empty); ``trained`` is
     a condition on its columns, null counting as false.  A text's tokens are its
     words, A-Z as a-z, and one end.  A word w after v has probability
-    (c(v w) + ``prior`` x p(w)) / (c(v) + ``prior``), c(v w) from the filter and
-    p(w) the base model: (c(w) + 0.1) / (N + 0.1 x (V + 1)) for N training
-    tokens, V of them distinct.
+    ``weight`` x c(v w) / c(v) + (1 - ``weight``) x p(w), c(v w) from the filter
+    and p(w) the base model: (c(w) + 0.1) / (N + 0.1 x (V + 1)) for N training
+    tokens, V of them distinct.  A small weight costs texts of new pairs little
+    and still tells known passages; raise it for natural prose.
 
     Returns, per row of ``docs``: ``doc_id``, ``held_out`` (not trained on),
     ``n_tokens``, ``n_known`` (tokens with a count), ``train_tokens`` (N),
@@ -210,6 +213,7 @@ def language_model_scores(docs: DataFrame, trained, prior: float = 8.0, broadcas
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "language_model")
+    ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(trained, F.lit(False)).alias("trained"))
     blocks = scratch.store("blocks", docs.mapInArrow(_blocks, _BLOCKS))
@@ -236,7 +240,7 @@ def language_model_scores(docs: DataFrame, trained, prior: float = 8.0, broadcas
         found = {r.segment: bytes(r.bits) for r in filters.filter(F.col("segment").isin(chosen)).collect()} if chosen else {}
         held = spark.sparkContext.broadcast(LogFrequencyFilter(segments, found))
         part = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            _scorer(held, total, distinct, prior),
+            _scorer(held, total, distinct, weight),
             "doc_id long, trained boolean, row string, n_tokens long, n_known long, base_score double, score double")
         scores = part if scores is None else scores.union(part)
     if len(passes) > 1:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shoptally.llm.scratch import Scratch
+from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import parts
 from shoptally.llm.tokens import piece_encoder
 
@@ -65,6 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int
     ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
     ``ids_crc32`` and, with ``keep_ids``, ``ids`` (unsigned 32-bit little-endian).
     """
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return docs.mapInArrow(lambda x: _pieces(x, tokenizer, end_id, capacity, keep_ids),
                            _PIECES + ", ids binary" * keep_ids)
@@ -171,6 +173,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_rows: int = 200_000) ->
     An empty table gives an empty table.
     """
     columns = [c for c in pieces.columns if c not in ("rank", "sequence_id", "offset")]
+    ship_package(pieces.sparkSession)
     groups = 1 + pieces.count() // group_rows
     pieces = pieces.select(*columns).withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     counts = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))

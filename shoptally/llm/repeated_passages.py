@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shoptally.llm.scratch import Scratch
+from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import Part, keys, parts, span_hashes
 
 _WINDOW = 16
@@ -64,6 +65,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 100, spacing: int = 16
     found but for a few in a thousand, lines of 25 words seldom.
     """
     scratch = Scratch(docs.sparkSession, "repeated_passages")
+    ship_package(docs.sparkSession)
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                     F.col("text").cast("string").alias("text"))
     chunked = scratch.store("chunks", docs.mapInArrow(

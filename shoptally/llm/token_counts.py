@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from shoptally.llm.scratch import Scratch
+from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import parts
 from shoptally.llm.tokens import piece_encoder
 
@@ -42,6 +43,7 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str | None = None, limi
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "token_counts")
+    ship_package(spark)
     cache = cache or f"{scratch.root}/cache"
     version = hashlib.sha256(tokenizer.encode()).hexdigest()
 
