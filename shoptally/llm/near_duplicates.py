@@ -13,8 +13,9 @@ are never all made:
   partner and leaves before any pair is made;
 * each inverted list first links its documents to one hub, the document with
   the smallest share of shingles of its own;
-* what is still apart after that is compared pair by pair, so no link between
-  two groups is lost.
+* what is still apart after that is compared across groups, so no link between
+  two groups is lost; bits that bound the difference of two sets from below
+  leave only pairs that are close.
 """
 
 from __future__ import annotations
@@ -27,10 +28,19 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoptally.llm.components import components
 from shoptally.llm.scratch import Scratch
+from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import mixed, parts, shingles, words
 
 _SKETCHES = "doc_id long, n_shingles long, digest_a long, digest_b long, sketch array<long>"
-_SETS = "doc_id long, shingles array<long>"
+_SETS = "doc_id long, shingles array<long>, parity array<long>"
+_PARITY_WORDS = 16
+
+
+def _parity(values: np.ndarray) -> np.ndarray:
+    """1024 bits, each the parity of the number of values that fall on it; two sets differ in as many values at least
+    as in bits."""
+    bits = np.bincount(values & (64 * _PARITY_WORDS - 1), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -47,7 +57,8 @@ def _shingle_sets(batches, size: int, sketch: int | None):
                     for a, b in zip(found.firsts[:-1], found.firsts[1:])]
             ids = batch.column(0).slice(part.first, part.last - part.first)
             if sketch is None:
-                yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([ids, _lists(sets), _lists([_parity(x) for x in sets])],
+                                                 ["doc_id", "shingles", "parity"])
                 continue
             digests = [(int(np.add.reduce(mixed(x.view(np.uint64) + np.uint64(1)))),
                         int(np.bitwise_xor.reduce(mixed(x.view(np.uint64) + np.uint64(2))))) for x in sets]
@@ -97,6 +108,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, sketch: i
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near_duplicates")
+    ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = scratch.store("sketches", docs.mapInArrow(lambda x: _shingle_sets(x, size, sketch), _SKETCHES))
 
@@ -136,18 +148,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, sketch: i
     links = scratch.store("links", _alike(pairs, near, sets, percent, sketch))
     groups = components(links, scratch, "groups")
 
-    # Lists that still hold several groups: every pair across groups that sizes and shared shingles allow.
+    # Lists that still hold several groups: every pair across groups that sizes, shared shingles and parities allow.
     placed = scratch.store("placed", listed.join(groups, listed.doc_id == groups.id, "left")
                            .select("value", "doc_id", "n_shingles", "shared",
                                    F.coalesce("component", "doc_id").alias("part")))
     open_lists = placed.groupBy("value").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p != q")
-    apart = placed.join(open_lists.select("value"), "value", "left_semi")
-    one, two = (apart.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "shared", "part")))
-                for side in "ab")
-    most = F.least("shared_a", "shared_b")
+    apart = placed.join(open_lists.select("value"), "value", "left_semi").join(sets.select("doc_id", "parity"), "doc_id")
+    one, two = (apart.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "shared", "part",
+                                                                                 "parity"))) for side in "ab")
+    most, total = F.least("shared_a", "shared_b"), F.col("n_shingles_a") + F.col("n_shingles_b")
+    differ = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(_PARITY_WORDS)),
+                 F.lit(0))
     pairs = (one.join(two, "value")
              .filter((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("part_a") != F.col("part_b"))
-                     & (most * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - most) * percent))
+                     & (most * 100 >= (total - most) * percent)
+                     & (differ * (100 + percent) <= total * (100 - percent)))
              .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     more = scratch.store("more", _alike(pairs, near, sets, percent, sketch))
     if not more.isEmpty():
