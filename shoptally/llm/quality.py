@@ -15,28 +15,15 @@ from shoptally.llm.scratch import Scratch
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WHITE = " \t\n\x0b\f\r"
-_SYMBOLS = "#*$%&|<>"
+_SYMBOL = "[#*$%&|<>]"
 _BUCKETS = 1 << 16
 _DOUBT = 20
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
-
-
-def _repeated_words(words: Column, windows: Column) -> Column:
-    """How many of ``words`` are in a window of three that occurs twice or more; ``windows`` has a hash of each window."""
-    placed = F.sort_array(F.transform(windows, lambda x, i: F.struct(x.alias("window"), i.alias("at"))))
-    joined = F.aggregate(
-        placed,
-        F.struct(F.lit(None).cast("long").alias("window"), F.lit(-1).alias("at"), F.array().cast("array<int>").alias("found")),
-        lambda state, x: F.struct(
-            x.window.alias("window"), x.at.alias("at"),
-            F.when(x.window == state.window, F.concat(state.found, F.array(state.at, x.at))).otherwise(state.found).alias("found")),
-        lambda state: F.sort_array(F.array_distinct(state.found)))
-    covered = F.aggregate(joined, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")), lambda state, at: F.struct(
+def _covered(starts: Column) -> Column:
+    """How many words the windows of three that begin at ``starts`` cover."""
+    return F.aggregate(starts, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")), lambda state, at: F.struct(
         at.alias("last"), (state.n + F.least(F.lit(3), at - state.last)).alias("n")), lambda state: state.n)
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
 
 
 def _counts(docs: DataFrame) -> DataFrame:
@@ -45,20 +32,23 @@ def _counts(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n", -1), lambda x: F.length(F.trim(x, F.lit(_WHITE))) > 0)
     counted = docs.select("row_key", "doc_id", text.alias("text")).select(
         "row_key", "doc_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"),
-        F.length(_without(F.col("text"), _WHITE)).alias("word_chars"),
-        (F.length("text") - F.length(_without(F.col("text"), _SYMBOLS))).alias("n_symbols"), lines.alias("lines"))
+        F.regexp_count("text", F.lit(_SYMBOL)).alias("n_symbols"), lines.alias("lines"))
     counted = counted.select(
-        "row_key", "doc_id", "words", "word_chars", "n_symbols",
+        "row_key", "doc_id", "words", F.length(F.array_join("words", "")).alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.when(F.size("words") > 2, F.transform(F.arrays_zip(
             F.col("words").alias("a"), F.slice("words", 2, F.size("words")).alias("b"),
             F.slice("words", 3, F.size("words")).alias("c")), lambda x: F.when(x.c.isNotNull(), F.xxhash64(x.a, x.b, x.c))))
         .otherwise(F.array().cast("array<bigint>")).alias("windows"))
     counted = counted.withColumn("windows", F.filter("windows", lambda x: x.isNotNull()))
-    return counted.select(
-        "row_key", "doc_id", F.size("words").cast("long").alias("n_words"),
-        *(F.col(c).cast("long") for c in ("word_chars", "n_symbols", "n_dup_lines")),
-        _repeated_words(F.col("words"), F.col("windows")).cast("long").alias("n_repeat_words"))
+    # Windows in order of their hashes, where the text repeats any: equal ones are neighbours then.
+    placed = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(F.transform(
+        "windows", lambda x, i: F.struct(x.alias("window"), i.alias("at")))))
+    rules = ["row_key", "doc_id", F.size("words").cast("long").alias("n_words"),
+             *(F.col(c).cast("long") for c in ("word_chars", "n_symbols", "n_dup_lines"))]
+    again = F.filter("placed", lambda x, i: (x.window == F.get("placed", i - 1).window) | (x.window == F.get("placed", i + 1).window))
+    return counted.select(*rules, placed.alias("placed")).withColumn(
+        "n_repeat_words", F.coalesce(_covered(F.sort_array(F.transform(again, lambda x: x["at"]))), F.lit(0)).cast("long")).drop("placed")
 
 
 def _grams(docs: DataFrame, *columns: str) -> DataFrame:
