@@ -45,8 +45,8 @@ def _rarity(docs: DataFrame) -> np.ndarray:
     """The weight of each bucket of words, from all documents."""
     seen = docs.select("text").mapInArrow(_frequencies, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     found, total = np.zeros(_BUCKETS), max(docs.count(), 1)
-    for r in seen.toLocalIterator():  # a row for each bucket at most
-        found[r.bucket] = r.n
+    seen = seen.toArrow()  # a row for each bucket at most
+    found[seen["bucket"].to_numpy()] = seen["n"].to_numpy()
     return np.log((total + 1) / (found + 1)).astype(np.float32)
 
 
@@ -84,10 +84,9 @@ def latent_basis(items: DataFrame, columns: np.ndarray, rarity: np.ndarray, rank
     """
     def summed(basis, squared):
         rows = (items.select("hashes").mapInArrow(lambda x: _products(x, columns, rarity, basis, squared), "i long, row array<double>")
-                .select("i", F.posexplode("row")).groupBy("i", "pos").agg(F.sum("col")).collect())
+                .select("i", F.posexplode("row")).groupBy("i", "pos").agg(F.sum("col").alias("total")).toArrow())
         out = np.zeros((basis.shape[1] if squared else len(columns), basis.shape[1]))
-        for i, j, value in rows:
-            out[i, j] = value
+        out[rows["i"].to_numpy(), rows["pos"].to_numpy()] = rows["total"].to_numpy()
         return out
 
     width = min(rank + 8, len(columns))
