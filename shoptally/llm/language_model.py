@@ -24,7 +24,8 @@ from shoptally.llm.scratch import Scratch
 from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import mixed, parts, words
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
+_AT_ONCE = 1 << 18
 _SEGMENT_TOKENS = 4 << 20  # of the corpus for each segment
 _BITS, _PROBES = 10, 4  # bits of the filter for each entry, and probes for each
 _END = np.uint64(0x5DEECE66D)
@@ -151,6 +152,9 @@ class LogFrequencyFilter:
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
         """The least count of each pair's highest level, 0 for a pair seen less than twice, -1 for other segments' pairs."""
+        return np.concatenate([self._counts(pairs[i:i + _AT_ONCE]) for i in range(0, max(len(pairs), 1), _AT_ONCE)])
+
+    def _counts(self, pairs: np.ndarray) -> np.ndarray:
         segment = _segment(pairs, self.segments)
         out = np.where(self.sizes[segment] > 0, 0.0, -1.0)
         left, level = np.flatnonzero(out == 0), 0
