@@ -91,5 +91,6 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, least_score: float = -
     scores = (_grams(docs, "row_key").join(F.broadcast(ratios), "bucket")
               .groupBy("row_key").agg(F.avg("ratio").alias("score")))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (_counts(docs).withColumn("base_failed", base_failed).join(scores, "row_key")
+    # Stored, as a filter on the counts would otherwise be worked out in place of them, again for every window.
+    return (scratch.store("counts", _counts(docs)).withColumn("base_failed", base_failed).join(scores, "row_key")
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score)))
