@@ -115,8 +115,9 @@ def leaderboard(scores: DataFrame, start: int = 0, end: int = 9) -> DataFrame:
     """
     desc = Window.partitionBy("cache_key").orderBy(F.col("score").desc(), F.col("member").desc())
     if start >= 0 and end >= 0:
-        ranked = scores.withColumn("rank", (F.row_number().over(desc) - 1).cast("int"))
-        picked = ranked.filter((F.col("rank") <= end) & (F.col("rank") >= start))
+        # The limit must be on the row number itself for Spark to cut each task's rows to it.
+        ranked = scores.withColumn("_place", F.row_number().over(desc)).filter(F.col("_place") <= end + 1)
+        picked = ranked.filter(F.col("_place") > start).withColumn("rank", (F.col("_place") - 1).cast("int"))
     elif start < 0 and end < 0:
         asc = Window.partitionBy("cache_key").orderBy(F.col("score").asc(), F.col("member").asc())
         from_end = scores.withColumn("_back", F.row_number().over(asc)).filter(F.col("_back") <= -start)

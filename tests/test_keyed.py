@@ -76,3 +76,10 @@ def test_unique_visitors_estimate_within_bound(spark, sf_dir):
                  visits.groupBy("page").agg(F.count_distinct("visitor_id").alias("n")).collect()}
     for page, n in exact_all.items():
         assert abs(merged[page] - n) <= max(2, 0.03 * n)
+
+
+def test_leaderboard_limits_rows_before_the_shuffle(spark):
+    scores = spark.createDataFrame([("b", f"m{i}", float(i)) for i in range(50)], "cache_key string, member string, score double")
+    top = keyed.leaderboard(scores, 1, 3)
+    assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+    assert [(r.rank, r.member) for r in top.orderBy("rank").collect()] == [(1, "m48"), (2, "m47"), (3, "m46")]
