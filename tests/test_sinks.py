@@ -77,3 +77,9 @@ def test_store_batch_rewrite_changes_nothing(spark, sf_dir):
     assert scalar == {r.kv_key: r.value for r in
                       total_plans.kv_scalar_sink(spark, sf_dir, root, batch_id=4).collect()}
     assert scalar["orders.total.amount"].count(".") == 1 and len(scalar["orders.total.amount"].split(".")[1]) == 2
+
+
+def test_delete_statement_quotes_for_the_database(spark):
+    from shoptally.sinks.jdbc import delete_statement
+    assert delete_statement(spark, "jdbc:mysql://host/shop", "orders") == "DELETE FROM orders WHERE `batch_id` = ?"
+    assert delete_statement(spark, "jdbc:derby:memory:x", "shop.orders") == 'DELETE FROM shop.orders WHERE "batch_id" = ?'
