@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Process everything available in micro-batches, then stop.  A long-running
@@ -11,7 +12,13 @@ REPLAY = {"availableNow": True}
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with a checkpoint and a trigger (default: replay what is there)."""
+    """Start ``writer`` with a checkpoint and a trigger (default: replay what is there).
+
+    Late rows are judged by the watermark of the batch before, not of an older
+    one, so that a batch without data at a stop changes nothing.  The setting
+    that does this rules out two stateful operators in one query.
+    """
+    SparkSession.active().conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY))
     if name:
         writer = writer.queryName(name)
