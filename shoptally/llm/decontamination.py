@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shoptally.llm.scratch import Scratch
 from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import parts, words
 
@@ -73,7 +74,8 @@ def _products(batches, columns, rarity, basis, squared: bool):
             near = x @ basis
             total = total + (near if squared else x).T @ near
     if not np.isscalar(total):
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(list(total.astype(float)))], ["i", "row"])
+        there = np.flatnonzero(total.any(axis=1))  # words of other tasks' items have no part in it
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(list(total[there].astype(float)))], ["i", "row"])
 
 
 def latent_basis(items: DataFrame, columns: np.ndarray, rarity: np.ndarray, rank: int) -> np.ndarray:
@@ -218,6 +220,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5
     items = (benchmark.select(F.col("item_id").cast("string"), text)
              .mapInArrow(_hashed, "item_id string, hashes array<long>").filter(F.size("hashes") >= least_words)
              .dropDuplicates())
+    items = Scratch(spark, "benchmark_matches").store("items", items)
     total = items.agg(F.sum(F.size("hashes"))).first()[0] or 0
     schema = "doc_id long, item_id string, common double, near_word long"
     if not total:
@@ -225,7 +228,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5
     rarity, out = _rarity(docs), None
     groups = -(-total // group_words)
     for group in range(groups):
-        chosen = items.filter(F.pmod(F.xxhash64("hashes"), F.lit(groups)) == group)
+        # Few tasks for a group, as each returns a matrix with a row for every word that it has seen.
+        chosen = items.filter(F.pmod(F.xxhash64("hashes"), F.lit(groups)) == group).coalesce(4)
         if chosen.isEmpty():
             continue
         held = spark.sparkContext.broadcast(_index(chosen, rarity, rank))
