@@ -192,4 +192,10 @@ def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity:
                      keep_ids: bool = True) -> DataFrame:
     """``token_pieces`` of ``docs`` with their places in sequences; ``tokenizer`` as there."""
     scratch = Scratch(docs.sparkSession, "packing")
-    return pack(scratch.store("pieces", token_pieces(docs, tokenizer, end_id, capacity, keep_ids)), capacity)
+    pieces = token_pieces(docs, tokenizer, end_id, capacity, keep_ids)
+    if not keep_ids:
+        return pack(scratch.store("pieces", pieces), capacity)
+    # Ids take kilobytes a row, so only the other columns are sorted and ranked, and the places are joined to them.
+    pieces = scratch.store("pieces", pieces.withColumn("_row", F.monotonically_increasing_id()))
+    places = scratch.store("places", pack(pieces.drop("ids"), capacity).select("_row", "sequence_id", "offset"))
+    return pieces.join(places.hint("shuffle_hash"), "_row").drop("_row")
