@@ -172,9 +172,14 @@ def quality_report(df: DataFrame, rules: dict[str, Column], by: list[Column | st
         .select(*group_cols, "rule", "checked", "failed")
 
 
-def split_clean(tagged: DataFrame, clean_path: str, quarantine_path: str,
-                quarantine_when: Column | None = None) -> None:
-    """Write clean rows to one table and failing rows (with their rule names) to another."""
+def split_clean(tagged: DataFrame, path: str, quarantine_when: Column | None = None) -> DataFrame:
+    """Write whole rows to two tables by one pass, and return all of them read back.
+
+    Rows with a failed rule, or those for which ``quarantine_when`` holds, go to
+    ``<path>/quarantined=true`` with their rule names, the others to
+    ``<path>/quarantined=false``.
+    """
     bad = ~F.col("clean") if quarantine_when is None else quarantine_when
-    tagged.filter(~bad).drop("failed", "clean").write.mode("overwrite").parquet(clean_path)
-    tagged.filter(bad).write.mode("overwrite").parquet(quarantine_path)
+    split = tagged.withColumn("quarantined", _never_null(bad))
+    split.write.partitionBy("quarantined").parquet(path)
+    return tagged.sparkSession.read.schema(split.schema).parquet(path)

@@ -16,24 +16,21 @@ def _profiles(spark, data_dir):
 
 def _checked(spark: SparkSession, tagged: DataFrame, job: str,
              quarantine_when=None) -> DataFrame:
-    """Write clean and quarantined rows, then return the tagged rows read back."""
-    root = run_dir(spark, job)
-    tagged.write.mode("overwrite").parquet(f"{root}/tagged")
-    written = spark.read.parquet(f"{root}/tagged")
-    Q.split_clean(written, f"{root}/clean", f"{root}/quarantine", quarantine_when)
-    return written
+    """Write clean and quarantined rows, whole, then return the tagged rows read back."""
+    written = Q.split_clean(tagged, f"{run_dir(spark, job)}/checked", quarantine_when)
+    return written.select(*tagged.columns)
 
 
 def validate_account_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member profiles tagged with the account rules they fail; clean and quarantined rows written."""
-    tagged = Q.validate(_profiles(spark, data_dir), Q.account_rules(), ["profile_id"])
-    return _checked(spark, tagged, "account_checks")
+    """Member profiles tagged with the account rules they fail; clean and quarantined profiles written."""
+    tagged = Q.validate(_profiles(spark, data_dir), Q.account_rules())
+    return _checked(spark, tagged, "account_checks").select("profile_id", "failed", "clean")
 
 
 def validate_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member profiles tagged with the contact rules they fail; quarantined rows written."""
-    tagged = Q.validate(_profiles(spark, data_dir), Q.contact_rules(), ["profile_id"])
-    return _checked(spark, tagged, "contact_checks")
+    """Member profiles tagged with the contact rules they fail; clean and quarantined profiles written."""
+    tagged = Q.validate(_profiles(spark, data_dir), Q.contact_rules())
+    return _checked(spark, tagged, "contact_checks").select("profile_id", "failed", "clean")
 
 
 def validate_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,19 @@ def test_report_matches_tags(spark, sf_dir):
             assert failed == counts.get(rule, 0)
     failed_order = plans.validate_date_order(spark, sf_dir).filter(~F.col("passed")).count()
     assert report["login_after_register"][1] == failed_order
+
+
+def test_split_keeps_whole_rows_once(spark, tmp_path):
+    # Made-up accounts: two pass, one fails a rule, one is all null.
+    rows = [(1, "anna_1", "secret77", "123456", "30"), (2, "bob", "secret78", "654321", "41"),
+            (3, "x", "secret79", "123456", "30"), (4, None, None, None, None)]
+    profiles = spark.createDataFrame(rows, "profile_id long, user_name string, password string, pay_password string, age_text string")
+    for n, table in enumerate((profiles, profiles.limit(0))):
+        path = f"{tmp_path}/{n}"
+        tagged = Q.validate(table, Q.account_rules())
+        split = Q.split_clean(tagged, path)
+        assert sorted(split.select(*profiles.columns).collect(), key=lambda r: r.profile_id) == (rows if n == 0 else [])
+    clean, bad = (spark.read.parquet(f"{tmp_path}/0/quarantined={x}") for x in ("false", "true"))
+    assert sorted(tuple(r) for r in clean.select(*profiles.columns).collect()) == rows[:2]
+    assert {r.profile_id: r.failed for r in bad.collect()}[3] == ["user_name_format"]
+    assert bad.count() == 2 and set(profiles.columns) <= set(bad.columns)
