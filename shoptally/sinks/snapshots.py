@@ -16,18 +16,17 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a committed snapshot below ``root`` (file listing only)."""
+def _newest(spark: SparkSession, root: str, before: int | None) -> int | None:
+    """The newest batch id (below ``before`` if given) with a committed snapshot below ``root``."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    ids = [int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id=")]
+    for i in sorted(ids, reverse=True):  # only folders of unfinished writes are passed over
+        if (before is None or i < before) and fs.exists(path.suffix(f"/batch_id={i}/_SUCCESS")):
+            return i
+    return None
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
@@ -42,7 +41,5 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int, partition_by: list[s
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot (below ``before`` if given), or None if there is none."""
-    ids = [i for i in batch_ids(spark, root) if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{root}/batch_id={ids[-1]}")
+    newest = _newest(spark, root, before)
+    return None if newest is None else spark.read.parquet(f"{root}/batch_id={newest}")
