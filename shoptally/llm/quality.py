@@ -17,7 +17,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _WHITE = " \t\n\x0b\f\r"
 _SYMBOL = "[#*$%&|<>]"
 _BUCKETS = 1 << 16
-_DOUBT = 20
+_DOUBT = 5
 
 
 def _covered(starts: Column) -> Column:
@@ -82,11 +82,11 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, least_score: float = -
     seen = scratch.store("seen", _grams(marked, "trusted").groupBy("bucket").agg(
         F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good")))
     sums = seen.agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).first()
-    # Of ``raw`` occurrences of a bucket, ``share`` would be in trusted texts if these were like the rest.  As many
-    # as _DOUBT more are taken to be so, which draws the ratio of rare words to 0.
+    # Of ``raw`` occurrences of a bucket, ``share`` would be in trusted texts if these were like the rest.  _DOUBT is
+    # added to both counts, so a word that few trusted texts could have had says nothing, however large the corpus.
     share = float(sums.good or 0) / float(sums.raw or 1) or 1.0
-    good = F.col("good") if sums.good else F.col("raw")
-    ratio = F.log((good + _DOUBT * share) / ((F.col("raw") + _DOUBT) * share))
+    good = F.col("good") if sums.good else F.col("raw") * F.lit(share)
+    ratio = F.log((good + _DOUBT) / (F.col("raw") * F.lit(share) + _DOUBT))
     ratios = seen.select("bucket", ratio.alias("ratio"))  # a row for each bucket: small whatever the corpus
     scores = (_grams(docs, "row_key").join(F.broadcast(ratios), "bucket")
               .groupBy("row_key").agg(F.avg("ratio").alias("score")))

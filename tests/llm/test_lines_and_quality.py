@@ -68,3 +68,13 @@ def test_quality_counts_and_verdicts(spark):
             assert r.kept == (r.doc_id < first + 300)
     assert all(r.score == 0 for r in quality_verdicts(docs.limit(5), trusted.limit(0)).collect())
     assert quality_verdicts(docs.limit(0), trusted).count() == 0
+
+
+def test_few_trusted_texts_in_a_large_corpus(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(3000)]
+    weights = [1 / (i + 10) for i in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, weights, k=200))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = quality_verdicts(docs, spark.createDataFrame([(i,) for i in range(10)], "doc_id long")).collect()
+    assert sum(r.kept for r in got) > 0.99 * len(rows)
