@@ -1,7 +1,7 @@
 """Scores of texts under a bigram model whose counts are held by a log-frequency Bloom filter.
 
 A pair of words seen c times enters the filter once for each of the levels that
-c reaches, two levels per doubling.  A probe goes up the levels until one is
+c reaches: one for 1, then two per doubling from 2 on.  A probe goes up the levels until one is
 missing and so recovers the count to within a factor of 1.4, from a few bits a pair.  Word counts
 are exact.  They find their way to the texts by way of distinct words: documents
 are stored in blocks of some megabytes, each asks once for each word it has.
@@ -127,14 +127,15 @@ def _places(keys: np.ndarray, level: np.ndarray, sizes) -> np.ndarray:
 
 
 def _filter_segment(table: pa.Table) -> pa.Table:
-    """The segment's part of the filter, which holds pairs seen twice or more."""
+    """The segment's part of the filter, which holds every pair seen in training."""
     distinct, total, _ = _merged(table, np.uint32)
-    level = np.where(total > 1, np.floor(2 * np.log2(np.maximum(total, 2) / 2) + 1e-9).astype(np.int64) + 1, 0)
+    level = np.where(total > 1, np.floor(2 * np.log2(np.maximum(total, 2) / 2) + 1e-9).astype(np.int64) + 2, total)
     size = 8 * (int(level.sum()) * _BITS // 8 + 8)
     bits = np.zeros(size, bool)
     entries = np.repeat(distinct, level)
     levels = np.arange(len(entries)) - np.repeat(np.cumsum(level) - level, level)
-    bits[_places(entries, levels, np.uint64(size)).ravel()] = True
+    for i in range(0, len(entries), _AT_ONCE):
+        bits[_places(entries[i:i + _AT_ONCE], levels[i:i + _AT_ONCE], np.uint64(size)).ravel()] = True
     return pa.table({"segment": table["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
 
@@ -151,7 +152,7 @@ class LogFrequencyFilter:
         self.bits = np.frombuffer(b"".join(found.values()), np.uint8)
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The least count of each pair's highest level, 0 for a pair seen less than twice, -1 for other segments' pairs."""
+        """The least count of each pair's highest level, 0 for a pair never seen, -1 for other segments' pairs."""
         return np.concatenate([self._counts(pairs[i:i + _AT_ONCE]) for i in range(0, max(len(pairs), 1), _AT_ONCE)])
 
     def _counts(self, pairs: np.ndarray) -> np.ndarray:
@@ -165,7 +166,7 @@ class LogFrequencyFilter:
             for place in places:
                 there &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left = left[there]
-            out[left] = 2 * 2 ** (level / 2)
+            out[left] = 2 * 2 ** ((level - 1) / 2) if level else 1
             level += 1
         return out
 

@@ -58,12 +58,21 @@ def test_filter_recovers_counts():
     table = pa.table({"segment": [0] * 1, "keys": [pairs.astype(np.uint32).tobytes()], "counts": [counts.tobytes()]})
     held = language_model.LogFrequencyFilter(1, {0: language_model._filter_segment(table)["bits"][0].as_py()})
     got = held.counts(pairs)
-    least = np.where(counts > 1, counts / 2 ** 0.5 + 1e-6, 0)
-    assert (got >= np.where(counts == 2, 2, least) - 1e-6).all()
-    assert ((got <= counts) | (counts == 1)).mean() > 0.97 and (got[counts == 1] == 0).mean() > 0.95
+    assert (got >= np.where(counts <= 2, counts, counts / 2 ** 0.5) - 1e-6).all()
+    assert (got <= counts).mean() > 0.97 and (got[counts == 1] == 1).mean() > 0.95
     assert (held.counts(pairs + np.uint64(1)) == 0).mean() > 0.95
 
 
+def test_a_passage_seen_once_is_known(spark):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.sample(words, 200)) for _ in range(20)]
+    rows = list(enumerate([*texts, texts[0], " ".join(rng.sample(words, 200))]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score - r.base_score for r in language_model_scores(docs, F.col("doc_id") < 20).collect()}
+    assert got[20] > got[21] + 30
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert language_model_scores(docs, F.lit(True)).count() == 0
