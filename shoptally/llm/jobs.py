@@ -19,7 +19,9 @@ from shoptally.llm.language_id import predict_languages
 from shoptally.llm.language_model import language_model_scores as scores
 from shoptally.llm.line_dedup import drop_shared_lines
 from shoptally.llm.quality import quality_verdicts
+from shoptally.llm.quality_classifier import quality_scores, train
 from shoptally.llm.repeated_passages import repeated_passages as passages
+from shoptally.llm.token_alignment import aligned_tokens
 from shoptally.llm.tokens import read_tokenizer
 from shoptally.sources.tables import read_table
 
@@ -88,3 +90,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that several documents share."""
     return passages(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Every document's probability of being of good quality, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").filter(_part(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    return quality_scores(docs, train(docs, labels)).select(
+        "doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        return aligned_tokens(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", folder), file.read())
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Of ``periodic_runs``: the number of runs, the longest, and digests of all runs and of the collapsed text.
+
+    Of runs of one length the first counts, then the one of the smallest period.
+    """
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "longest.*",
+        F.expr("longest.length * 1000 DIV longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
