@@ -3,12 +3,13 @@
 Every token ends at a byte offset of its text.  Where both tokenizers end a
 token, the text can be cut into groups that both cover whole.  The shorter of
 the two lists of ends is looked up in the longer one by galloping: steps that
-double from the last place found, then a binary search in the last step.  Equal
-ends cut the groups, and the ranks found for a token's two ends tell which
-tokens of the other list overlap it.
+double, then a binary search in the last step.  Equal ends cut the groups, and
+the ranks found for a token's two ends tell which tokens of the other list
+overlap it.
 
-Both tokenizers always end a token before a space that follows a character, so
-a text is aligned word by word, and each distinct word once per task.
+Both tokenizers always end a token before a space that follows a character.  So
+each search starts at its word, many go on at once, and a task aligns each
+distinct word only once.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,71 +29,81 @@ from shoptally.llm.shipping import ship_package
 from shoptally.llm.texts import SPACE, Part, parts, span_hashes
 
 _BYTES = np.arange(1, 257, dtype=np.uint64)
-_MOST_WORDS = 100_000  # distinct words whose alignment a task remembers
+_MOST_WORDS = 300_000  # distinct words whose alignment a task remembers
 _SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def gallop(ends: Sequence[int], end: int, first: int = 0) -> int:
-    """The index of the first of the ascending ``ends`` from ``first`` on that is at least ``end``."""
-    low, step = first, 1
-    while low + step <= len(ends) and ends[low + step - 1] < end:
-        low += step
+def gallop(ends: np.ndarray, targets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each target, the index of the first of the ascending ``ends`` that is at least as great.
+
+    Each search starts at its own place in ``firsts``; no end before it is as great, and the last end is."""
+    low, high, step = firsts.copy(), firsts.copy(), 1
+    going = np.flatnonzero(ends[high] < targets)
+    while len(going):
+        low[going] = high[going] + 1
+        high[going] = np.minimum(high[going] + step, len(ends) - 1)
         step *= 2
-    high = min(low + step - 1, len(ends))
-    while low < high:
-        middle = (low + high) // 2
-        if ends[middle] < end:
-            low = middle + 1
-        else:
-            high = middle
+        going = going[ends[high[going]] < targets[going]]
+    going = np.flatnonzero(low < high)
+    while len(going):
+        middle = (low[going] + high[going]) // 2
+        less = ends[middle] < targets[going]
+        low[going[less]] = middle[less] + 1
+        high[going[~less]] = middle[~less]
+        going = going[low[going] < high[going]]
     return low
 
 
-def overlaps(short: Sequence[int], long: Sequence[int]) -> Iterator[tuple[int, int, bool]]:
-    """For each token of the shorter list of ends: the range of the longer list's tokens that share bytes
-    with it, and whether the last of them ends where it ends."""
-    first = 0
-    for end in short:
-        last = gallop(long, end, first)
-        common = long[last] == end
-        yield first, last + 1, common
-        first = last + common
+class Side(NamedTuple):
+    """One tokenizer's ids, the byte offsets where their tokens end, and the index of each word's first token."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+    firsts: np.ndarray
 
 
 class Alignment(NamedTuple):
-    """How many tokens of either side and groups, the groups as text, and all pairs of ids that overlap."""
+    """Indexes of the tokens that overlap, in order, and for each group its last token of either side."""
+
+    links: tuple[np.ndarray, np.ndarray]
+    groups: tuple[np.ndarray, np.ndarray]
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: list[tuple[int, int]]
 
+def align(a: Side, b: Side) -> Alignment:
+    """Align two tokenizations of the same words."""
+    if len(b.ids) < len(a.ids):
+        links, groups = align(b, a)
+        return Alignment(links[::-1], groups[::-1])
+    counts = np.diff(np.append(a.firsts, len(a.ids)))
+    last = gallop(b.ends, a.ends, np.repeat(b.firsts, counts))
+    common = b.ends[last] == a.ends
+    first = np.concatenate(([0], (last + common)[:-1]))
+    many = last + 1 - first
+    before = np.cumsum(many) - many
+    links = np.repeat(np.arange(len(a.ids)), many), np.arange(many.sum()) + np.repeat(first - before, many)
+    return Alignment(links, (np.flatnonzero(common), last[common]))
 
-def align(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> Alignment:
-    """Align two tokenizations that end at the same byte."""
-    swapped = len(b_ids) < len(a_ids)
-    (short, short_ends), (long, long_ends) = ((b_ids, b_ends), (a_ids, a_ends))[::1 if swapped else -1]
-    links, groups, begin, begin_long = [], [], 0, 0
-    for i, (first, last, common) in enumerate(overlaps(short_ends, long_ends)):
-        links += [(long[x], short[i]) if swapped else (short[i], long[x]) for x in range(first, last)]
-        if common:
-            sides = [",".join(map(str, x)) for x in (short[begin:i + 1], long[begin_long:last])]
-            groups.append("|".join(sides[::-1] if swapped else sides))
-            begin, begin_long = i + 1, last
-    return Alignment(len(a_ids), len(b_ids), len(groups), ";".join(groups), links)
 
+_DIGITS = [str(i).encode() + b"," for i in range(1 << 16)]
+_DIGIT_ENDS = np.cumsum([0, *map(len, _DIGITS)])
+_DIGITS = np.frombuffer(b"".join(_DIGITS), np.uint8)
 
-def _byte_alphabet() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary: printable ones for
-    themselves, the others for the characters from 256 on, in order."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [x for x in range(256) if x not in plain]
-    return {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(others)}
+
+def groups_text(a: Side, b: Side, groups: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, np.ndarray]:
+    """All groups as ``a1,a2|b1;``, one after another, and where each ends in the text."""
+    group = [np.repeat(np.arange(len(x)), np.diff(x, prepend=-1)) for x in groups]
+    order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+    ids = np.concatenate([a.ids, b.ids])[order]
+    lengths = _DIGIT_ENDS[ids + 1] - _DIGIT_ENDS[ids]
+    ends = np.cumsum(lengths)
+    text = _DIGITS[np.arange(ends[-1]) + np.repeat(_DIGIT_ENDS[ids] - ends + lengths, lengths)]
+    a_ends, b_ends = (ends[groups[0] + np.concatenate(([0], groups[1][:-1] + 1))], ends[groups[0] + groups[1] + 1])
+    text[a_ends - 1], text[b_ends - 1] = ord("|"), ord(";")
+    return text.tobytes(), b_ends
 
 
 class _Tokens:
-    """Ids and byte lengths of words, each read with a space before it."""
+    """Ids of words, each read with a space before it."""
 
     def __init__(self, definition: str, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -102,25 +112,47 @@ class _Tokens:
 
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
-        alphabet = _byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet[x] for x in token) for token, i in
-                        self.a.get_vocab(with_added_tokens=False).items()}
+        self.a_lengths = np.zeros(self.a.get_vocab_size(), np.int64)
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            self.a_lengths[i] = len(token)  # a character for each byte
         self.b = SentencePieceProcessor(model_proto=model)
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
-
-    def aligned(self, words: list[str]) -> Iterator[Alignment | None]:
-        """The alignment of each word, or None where a tokenizer changes its bytes."""
-        in_a = self.a.encode_batch_fast([" " + x for x in words], add_special_tokens=False)
-        in_b = self.b.encode(words, num_threads=1)
-        for word, a, b_ids in zip(words, in_a, in_b):
-            b_ids = b_ids or [self.b.piece_to_id("▁")]  # of an empty word only the space before it
-            a_parts, b_parts = [self.a_bytes[x] for x in a.ids], [self.b_bytes[x] for x in b_ids]
-            whole = b" " + word.encode()
-            if b"".join(a_parts) == whole == b"".join(b_parts):
-                yield align(a.ids, list(accumulate(map(len, a_parts))), b_ids, list(accumulate(map(len, b_parts))))
-            else:
-                yield None
+        self.b_lengths = np.array([len(x) for x in self.b_bytes])
+
+    def in_a(self, words: list[str], ends: np.ndarray) -> Side:
+        """A reads many words at once, as a text: only white space at a word's end could join the next word's."""
+        texts, some = [], []
+        for word in words:
+            some.append(word)
+            if not word or word[-1].isspace() or len(some) == 64:
+                texts.append(" " + " ".join(some))
+                some = []
+        if some:
+            texts.append(" " + " ".join(some))
+        found = self.a.encode_batch_fast(texts, add_special_tokens=False)
+        return self._side(np.fromiter(chain.from_iterable(x.ids for x in found), np.int64), self.a_lengths, ends)
+
+    def in_b(self, words: list[str]) -> list[list[int]]:
+        return [x or [self.b.piece_to_id("▁")] for x in self.b.encode(words, num_threads=1)]
+
+    @staticmethod
+    def _side(ids: np.ndarray, lengths: np.ndarray, word_ends: np.ndarray) -> Side:
+        ends = np.cumsum(lengths[ids])
+        return Side(ids, ends, np.concatenate(([0], np.searchsorted(ends, word_ends[:-1]) + 1)))
+
+    def read(self, words: list[str]) -> tuple[np.ndarray, Side, Side]:
+        """Which words B leaves as they are, and both sides of these."""
+        raw, in_b = [b" " + x.encode() for x in words], self.in_b(words)
+        same = np.ones(len(words), bool)
+        if b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(in_b))) != b"".join(raw):
+            same = np.array([b"".join(map(self.b_bytes.__getitem__, x)) == y for x, y in zip(in_b, raw)])
+            words, raw, in_b = ([x for x, ok in zip(xs, same) if ok] for xs in (words, raw, in_b))
+        if not words:
+            nothing = Side(*[np.zeros(0, np.int64)] * 3)
+            return same, nothing, nothing
+        ends = np.cumsum([len(x) for x in raw])
+        return same, self.in_a(words, ends), self._side(np.fromiter(chain.from_iterable(in_b), np.int64), self.b_lengths, ends)
 
 
 def _spaces(part: Part) -> np.ndarray:
@@ -153,27 +185,41 @@ class Aligner:
         """Drop all words; from now on the links of new ones are looked up in ``counts``, or kept if there are none."""
         self.counts = counts
         self.slots: dict[int, int] = {}
-        self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
+        self.groups: list[bytes] = []
+        self.links: list[tuple[np.ndarray, np.ndarray]] = []  # pairs of ids, and their words' slots
         self.sums = np.zeros((1024, len(_SUMS)), np.int64)
         self.known = np.zeros(1024, bool)
 
     def _add(self, keys: list[int], words: list[str]) -> None:
-        while len(self.slots) + len(keys) > len(self.sums):
+        first = len(self.slots)
+        self.slots.update(zip(keys, range(first, first + len(keys))))
+        while len(self.slots) > len(self.sums):
             self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
             self.known = np.concatenate([self.known, np.zeros_like(self.known)])
-        for key, found in zip(keys, self.tokens.aligned(words)):
-            slot = self.slots[key] = len(self.slots)
-            self.known[slot] = found is not None
-            found = found or Alignment(0, 0, 0, "", [])
-            pairs = np.array([a << 32 | b for a, b in found.links], np.int64)
-            if self.counts is None:
-                self.links.append(pairs)
-                continue
-            at = np.searchsorted(self.counts.pairs, pairs)
-            at = at[self.counts.pairs[np.minimum(at, len(self.counts.pairs) - 1)] == pairs]
-            self.groups.append(found.groups)
-            self.sums[slot] = (*found[:3], len(pairs), self.counts.best[at].sum(), self.counts.count[at].sum())
+        same, a, b = self.tokens.read(words)
+        self.known[first:len(self.slots)] = same
+        slots = first + np.flatnonzero(same)
+        if not len(slots):
+            self.groups += [b""] * len(words)
+            return
+        links, groups = align(a, b)
+        pairs = a.ids[links[0]] << 32 | b.ids[links[1]]
+        n_a = np.diff(a.firsts, append=len(a.ids))
+        if self.counts is None:
+            self.links.append((pairs, np.repeat(slots, n_a)[links[0]]))
+            return
+        at = np.minimum(np.searchsorted(self.counts.pairs, pairs), len(self.counts.pairs) - 1)
+        here = self.counts.pairs[at] == pairs
+        first_links = np.searchsorted(links[0], a.firsts)
+        first_groups = np.searchsorted(groups[0], a.firsts)
+        self.sums[slots] = np.stack([
+            n_a, np.diff(b.firsts, append=len(b.ids)), np.diff(first_groups, append=len(groups[0])),
+            np.diff(first_links, append=len(pairs)), np.add.reduceat(here & self.counts.best[at], first_links, dtype=np.int64),
+            np.add.reduceat(here * self.counts.count[at], first_links)], axis=1)
+        text, ends = groups_text(a, b, groups)
+        ends = np.append(ends[first_groups[1:] - 1], len(text)).tolist()
+        found = iter([text[i:j] for i, j in zip([0, *ends], ends)])
+        self.groups += [next(found) if ok else b"" for ok in same.tolist()]
 
     def read(self, part: Part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The slot of each word, where each row's words begin (and the last's end), and which rows have tokens."""
@@ -191,8 +237,8 @@ class Aligner:
         distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.slots]
-        for i in range(0, len(new), 4096):
-            some = new[i:i + 4096]
+        for i in range(0, len(new), 16384):
+            some = new[i:i + 16384]
             self._add([keys[x] for x in some], [part.data[starts[at[x]]:ends[at[x]]].tobytes().decode("utf-8", "replace")
                                                 for x in some])
         slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[inverse]
@@ -213,10 +259,13 @@ def _linked(batches, definition: str, model: bytes):
     used = np.zeros(0, np.int64)  # how often each word occurs
 
     def summed():
-        pairs, inverse = np.unique(np.concatenate([np.zeros(0, np.int64), *aligner.links]), return_inverse=True)
-        counts = np.zeros(len(pairs), np.int64)
-        np.add.at(counts, inverse, np.repeat(used, [len(x) for x in aligner.links]))
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
+        if not aligner.links:
+            return
+        pairs, slots = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*aligner.links, strict=True))
+        order = np.argsort(pairs)
+        pairs, firsts = np.unique(pairs[order], return_index=True)
+        counts = np.add.reduceat(used[slots[order]], firsts)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
 
     for batch in batches:
         for part in parts(batch.column(0)):
@@ -224,11 +273,10 @@ def _linked(batches, definition: str, model: bytes):
             before, used = used, np.bincount(slots[np.repeat(valid, np.diff(firsts))], minlength=len(aligner.slots))
             used[:len(before)] += before
             if len(used) > _MOST_WORDS:
-                yield summed()
+                yield from summed()
                 aligner.forget()
                 used = np.zeros(0, np.int64)
-    if len(used):
-        yield summed()
+    yield from summed()
 
 
 def _aligned(batches, definition: str, model: bytes, counts):
@@ -243,7 +291,7 @@ def _aligned(batches, definition: str, model: bytes, counts):
             total = np.concatenate([np.zeros((1, len(_SUMS)), np.int64), np.cumsum(aligner.sums[slots], axis=0)])
             sums = np.where(valid[:, None], total[firsts[1:]] - total[firsts[:-1]], 0)
             slots = slots.tolist()
-            digests = [hashlib.sha256(";".join([aligner.groups[x] for x in slots[a:b]]).encode()).hexdigest() if ok
+            digests = [hashlib.sha256(b"".join([aligner.groups[x] for x in slots[a:b]])[:-1]).hexdigest() if ok
                        else "" for a, b, ok in zip(firsts[:-1].tolist(), firsts[1:].tolist(), valid.tolist())]
             rows = batch.slice(part.first, part.last - part.first)
             sums[:, -2] += rows.column(2).to_numpy()

@@ -4,11 +4,12 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shoptally.llm.token_alignment import _byte_alphabet, aligned_tokens, gallop
+from shoptally.llm.token_alignment import aligned_tokens, gallop
 
 # Made-up texts with what either tokenizer treats specially.
 TEXTS = [
@@ -18,6 +19,14 @@ TEXTS = [
 ]
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: printable ones for
+    themselves, the others for the characters from 256 on, in order."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [x for x in range(256) if x not in plain]
+    return {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(others)}
+
+
 def spans(ids, pieces):
     out, at = [], 0
     for i, piece in zip(ids, pieces):
@@ -28,7 +37,7 @@ def spans(ids, pieces):
 
 def whole_alignments(texts, a, b):
     """Per text: spans of A and B tokens, or none."""
-    alphabet = _byte_alphabet()
+    alphabet = byte_alphabet()
     out = []
     for text in texts:
         if not text:
@@ -72,8 +81,10 @@ def test_gallop_finds_the_first_end():
     rng = random.Random(1)
     for _ in range(300):
         ends = sorted(rng.sample(range(1, 200), rng.randrange(1, 40)))
-        first, end = rng.randrange(len(ends)), rng.randrange(1, 210)
-        assert gallop(ends, end, first) == next((i for i in range(first, len(ends)) if ends[i] >= end), len(ends))
+        targets = [rng.randrange(ends[-1] + 1) for _ in range(20)]
+        want = [next(i for i, x in enumerate(ends) if x >= target) for target in targets]
+        firsts = [rng.randrange(i + 1) for i in want]
+        assert gallop(np.array(ends), np.array(targets), np.array(firsts)).tolist() == want
 
 
 @pytest.mark.parametrize("most_pairs", [4_000_000, 100])
