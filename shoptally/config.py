@@ -34,6 +34,13 @@ USER_DIMENSIONS = {
     "age": "age",
 }
 
+# Allowed codes of the order columns that totals are grouped by, comma-separated.
+ORDER_CODES = {
+    "status": "unpaid,paid,in delivery,complete",
+    "gender": "F,M",
+    "goods_type": "digital,home,sports,bags,baby,food,fashion,misc",
+}
+
 # Key-value store key names of the published running totals.
 KV_ORDER_TOTAL = "orders.total"
 KV_ORDER_LATEST_WINDOW = "orders.latest_window.units"

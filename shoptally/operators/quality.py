@@ -78,6 +78,24 @@ def mobile_format(col: Column | str) -> Column:
     return matches(_c(col).cast("string"), MOBILE)
 
 
+def one_of(col: Column | str, codes: list[str]) -> Column:
+    """Whole text equal to one of the allowed codes; case and white space count, null fails."""
+    return _never_null(_c(col).isin(codes))
+
+
+def code_rules(allowed: dict[str, str]) -> dict[str, Column]:
+    """A rule per column, named as the column, from its comma-separated list of allowed codes."""
+    return {name: one_of(name, codes.split(",")) for name, codes in allowed.items()}
+
+
+def failing_values(tagged: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column and value that fails the column's rule, the number of ``rows`` with it; null is one value."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    return (tagged.select("failed", F.inline(values))
+            .filter(F.array_contains("failed", F.col("column_name")))
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def account_rules() -> dict[str, Column]:
     return {
         "user_name_format": matches("user_name", USER_NAME),

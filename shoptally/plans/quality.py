@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import ORDER_CODES
 from ..operators import quality as Q
+from ..operators.number_forms import number_form_counts
 from ..session import run_dir
 from ..sources.tables import read_table
 
@@ -60,3 +62,33 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = Q.validate(read_table(spark, data_dir, "order_events"), Q.order_rules())
     skipped = F.array_contains("failed", "has_time") | F.array_contains("failed", "has_measures")
     return _checked(spark, tagged, "order_checks", skipped)
+
+
+def order_code_audit(spark: SparkSession, data_dir: str, allowed: dict[str, str] | None = None) -> DataFrame:
+    """Order codes outside their allowed lists, and how many orders hold them.
+
+    Such codes form groups of their own in the totals.  The orders that hold
+    one are quarantined whole, with the names of the failing columns; the
+    report is counted from them.
+    """
+    allowed = allowed or ORDER_CODES
+    tagged = Q.validate(read_table(spark, data_dir, "order_events"), Q.code_rules(allowed))
+    quarantined = Q.split_clean(tagged, f"{run_dir(spark, 'order_codes')}/checked").filter("quarantined")
+    return Q.failing_values(quarantined, list(allowed)).withColumnRenamed("rows", "orders")
+
+
+def number_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each text column of the member profiles have each number form."""
+    profiles = _profiles(spark, data_dir)
+    return number_form_counts(profiles, [c for c, kind in profiles.dtypes if kind == "string"])
+
+
+_ALLOWED = " UNION ALL ".join(
+    f"SELECT '{column}' AS column_name, unnest(string_split('{codes}', ',')) AS code" for column, codes in ORDER_CODES.items())
+ORDER_CODE_AUDIT_SQL = f"""
+WITH allowed AS ({_ALLOWED}),
+     held AS (SELECT unnest(['status', 'gender', 'goods_type']) AS column_name,
+                     unnest([status, gender, goods_type]) AS value FROM order_events)
+SELECT column_name, value, count(*) AS orders FROM held
+WHERE NOT EXISTS (SELECT 1 FROM allowed a WHERE a.column_name = held.column_name AND a.code = held.value)
+GROUP BY ALL"""

@@ -140,3 +140,42 @@ def kv_hash_sink(spark: SparkSession, data_dir: str, root: str | None = None,
     path = kv.write_store(store, updates, root, batch_id)
     return (spark.read.parquet(path).filter(F.col("kv_key").isin(keys))
             .select("kv_key", "field", "value"))
+
+
+def all_store_entries(store: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Every published running total after adding the landed orders and sign-ups to the store."""
+    sales = T.order_store_entries(S.sales_by_all_dimensions(orders, S.TOTAL_DIMENSIONS).filter("member IS NOT NULL"))
+    ranking = S.high_value_spend_by_user(orders).filter("user_name IS NOT NULL").select(
+        F.lit(KV_ORDER_RANKING).alias("kv_key"), F.col("user_name").alias("field"), F.col("amount").alias("number"))
+    dims = ["default", *T.USER_TOTAL_DIMENSIONS]
+    signups = T.user_store_entries(R.registrations_by_all_dimensions(users, dims).filter("member IS NOT NULL"))
+    numbers = sales.unionByName(signups).select("kv_key", "field", F.col("value").try_cast("decimal(28,2)").alias("number"))
+    stamp = S.latest_window_units(orders).select(
+        F.lit(KV_ORDER_LATEST_WINDOW).alias("kv_key"), F.lit(None).cast("string").alias("field"), "value")
+    profiles = T.merge_count_maps(T.stored_slot_profiles(store), S.slot_units_by_gender(orders))
+    return (T.added_entries(store, numbers.unionByName(ranking), T.ORDER_NUMBER_KEYS + T.USER_NUMBER_KEYS, all_stored=True)
+            .unionByName(stamp).unionByName(T.profile_entries(profiles)))
+
+
+def kv_store_publish_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish all running totals to a store, read them back, and do both again for the same batch.
+
+    Per entry of the store: the text ``before``, as ``published``, and as
+    ``replayed``, both read from the store.
+    """
+    root = root or run_dir(spark, "kv_round_trip")
+    store = kv.StoreTable(spark, f"{root}/store", ["totals"])
+    store.load(_store(spark, data_dir))
+    for name in ("published", "replayed"):
+        found = store.read("totals", before=0)  # what the batch finds, also when it is written again
+        store.write(all_store_entries(found, _orders(spark, data_dir), read_table(spark, data_dir, "registrations")),
+                    "totals", 0)
+        store.read().write.parquet(f"{root}/{name}")
+    sides = {"before": _store(spark, data_dir), **{name: spark.read.parquet(f"{root}/{name}")
+                                                   for name in ("published", "replayed")}}
+    rows = None
+    for name, entries in sides.items():
+        side = entries.select("kv_key", "field", F.lit(name).alias("side"), "value")
+        rows = side if rows is None else rows.unionByName(side)
+    return rows.groupBy("kv_key", "field").agg(
+        *[F.max(F.when(F.col("side") == name, F.col("value"))).alias(name) for name in sides])

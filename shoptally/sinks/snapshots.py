@@ -16,17 +16,21 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _newest(spark: SparkSession, root: str, before: int | None) -> int | None:
-    """The newest batch id (below ``before`` if given) with a committed snapshot below ``root``."""
+def committed_ids(spark: SparkSession, root: str, after: int | None = None, before: int | None = None,
+                  newest: int | None = None) -> list[int]:
+    """Batch ids with a committed snapshot below ``root``, newest first, at most ``newest`` of them."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
-        return None
+        return []
     names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
     ids = [int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id=")]
+    found = []
     for i in sorted(ids, reverse=True):  # only folders of unfinished writes are passed over
+        if (after is not None and i <= after) or (newest is not None and len(found) == newest):
+            break
         if (before is None or i < before) and fs.exists(path.suffix(f"/batch_id={i}/_SUCCESS")):
-            return i
-    return None
+            found.append(i)
+    return found
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
@@ -41,5 +45,5 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int, partition_by: list[s
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot (below ``before`` if given), or None if there is none."""
-    newest = _newest(spark, root, before)
-    return None if newest is None else spark.read.parquet(f"{root}/batch_id={newest}")
+    newest = committed_ids(spark, root, before=before, newest=1)
+    return spark.read.parquet(f"{root}/batch_id={newest[0]}") if newest else None

@@ -8,6 +8,8 @@ per dimension.  Closed windows are emitted once (append mode).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,8 @@ from ..operators import totals as T
 from ..operators.dimensions import OVERALL, counted_orders, order_dimension_rows, user_dimension_rows
 from ..sinks.kv import publish
 from ..sinks.snapshots import latest_snapshot, write_snapshot
+from .decoded import accepted_orders, accepted_users, land_decoded
+from .repair import committed_corrections, corrected_totals
 from .runner import start
 
 ORDER_JOB_DIMENSIONS = [OVERALL, "gender", "goods_type", "brand", "user_name"]
@@ -36,18 +40,17 @@ def decoded_orders(messages: DataFrame) -> DataFrame:
     return I.decode_orders(messages)
 
 
-def quarantine(messages: DataFrame, classify, path: str, checkpoint: str,
-               trigger: dict | None = None) -> StreamingQuery:
-    """Append rejected messages with their reason to a quarantine table."""
-    rows = I.rejected(classify(messages))
-    return start(rows.writeStream.format("parquet").option("path", path), checkpoint, trigger)
+def closed_order_windows(orders: DataFrame, dims: list[str], delay: str = ORDER_WATERMARK,
+                         size: str = ORDER_WINDOW) -> DataFrame:
+    """Closed windows of a stream of orders per (dimension, member), emitted once."""
+    rows = order_dimension_rows(orders, dims).withWatermark("event_time", delay)
+    return S.window_sales(rows, size, ["dimension", "member"])
 
 
 def order_windows_stream(messages: DataFrame, dims: list[str], delay: str = ORDER_WATERMARK,
                          size: str = ORDER_WINDOW) -> DataFrame:
-    """Closed windows of decoded orders per (dimension, member), emitted once."""
-    rows = order_dimension_rows(decoded_orders(messages), dims).withWatermark("event_time", delay)
-    return S.window_sales(rows, size, ["dimension", "member"])
+    """Closed windows of an order topic per (dimension, member), emitted once."""
+    return closed_order_windows(decoded_orders(messages), dims, delay, size)
 
 
 def brand_windows_stream(messages: DataFrame, delay: str = ORDER_WATERMARK,
@@ -56,18 +59,6 @@ def brand_windows_stream(messages: DataFrame, delay: str = ORDER_WATERMARK,
     return order_windows_stream(messages, ["brand"], delay, size).drop("dimension")
 
 
-def overall_windows_stream(messages: DataFrame, delay: str = ORDER_WATERMARK,
-                           size: str = ORDER_WINDOW) -> DataFrame:
-    """Closed overall windows with their row count, for late-data accounting."""
-    rows = (counted_orders(decoded_orders(messages))
-            .select(F.col("num").alias("units"), event_time("order_time_series").alias("event_time"))
-            .withWatermark("event_time", delay))
-    return (rows.groupBy(F.window("event_time", size).alias("w"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("units").cast("bigint").alias("units"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "rows", "units"))
-
-
 def high_value_spend_stream(messages: DataFrame, threshold: float = 3000.0,
                             delay: str = ORDER_WATERMARK, size: str = ORDER_WINDOW) -> DataFrame:
     """Per-buyer spend on orders above ``threshold`` per closed window.
@@ -88,10 +79,10 @@ def high_value_spend_stream(messages: DataFrame, threshold: float = 3000.0,
                     "amount"))
 
 
-def gender_minutes_stream(messages: DataFrame, delay: str = SLOT_WATERMARK,
+def closed_gender_minutes(orders: DataFrame, delay: str = SLOT_WATERMARK,
                           size: str = ORDER_WINDOW) -> DataFrame:
-    """Units per gender per closed one-minute window."""
-    rows = (decoded_orders(messages)
+    """Units per gender per closed one-minute window of a stream of orders."""
+    rows = (orders
             .filter(F.col("order_time_series").isNotNull() & F.col("num").isNotNull())
             .select("gender", "num", event_time("order_time_series").alias("event_time"))
             .withWatermark("event_time", delay))
@@ -100,11 +91,22 @@ def gender_minutes_stream(messages: DataFrame, delay: str = SLOT_WATERMARK,
             .select(F.col("w.start").alias("window_start"), "gender", "units"))
 
 
+def gender_minutes_stream(messages: DataFrame, delay: str = SLOT_WATERMARK,
+                          size: str = ORDER_WINDOW) -> DataFrame:
+    """Units per gender per closed one-minute window of an order topic."""
+    return closed_gender_minutes(decoded_orders(messages), delay, size)
+
+
 def registration_windows_stream(messages: DataFrame, dims: list[str],
                                 delay: str = REGISTRATION_WATERMARK,
                                 size: str = REGISTRATION_WINDOW) -> DataFrame:
-    """Closed sign-up windows per (dimension, member); last source by (time, partition, offset)."""
-    users = I.decode_users(messages)
+    """Closed sign-up windows of a topic per (dimension, member)."""
+    return closed_registration_windows(I.decode_users(messages), dims, delay, size)
+
+
+def closed_registration_windows(users: DataFrame, dims: list[str], delay: str = REGISTRATION_WATERMARK,
+                                size: str = REGISTRATION_WINDOW) -> DataFrame:
+    """Closed windows of a stream of sign-ups; last source by (time, partition, offset)."""
     rows = user_dimension_rows(users, dims, [F.col("partition"), F.col("offset")]) \
         .withWatermark("event_time", delay)
     return R.window_registrations(rows, size, ["dimension", "member"], ["partition", "offset"])
@@ -160,11 +162,12 @@ def _windows_writer(spark: SparkSession, table: str, totals_root: str | None,
             if base is None:
                 base = seed if seed is not None else new.limit(0)
             fresh = T.accumulate_totals(base, new, ["dimension", "member"], measures)
-            path = write_snapshot(fresh, totals_root, batch_id)
+            write_snapshot(fresh, totals_root, batch_id)
             if store_client is not None:
-                changed = spark.read.parquet(path).join(new.select("dimension", "member"),
-                                                        ["dimension", "member"], "left_semi")
-                publish(store_entries(changed), store_client)
+                corrections = committed_corrections(spark, os.path.dirname(totals_root))
+                totals = corrected_totals(latest_snapshot(spark, totals_root, before=batch_id + 1), corrections, measures)
+                publish(store_entries(totals.join(new.select("dimension", "member"), ["dimension", "member"], "left_semi")),
+                        store_client)
         finally:
             rows.unpersist()
     return write
@@ -176,25 +179,26 @@ def order_metrics_job(spark: SparkSession, messages: DataFrame, root: str,
                       store_client=None) -> list[StreamingQuery]:
     """The order statistics job.
 
-    * rejected messages -> ``<root>/quarantine`` with a reason;
+    * decoded messages, and rejected ones with a reason -> ``<root>/decoded``
+      (see ``streaming.decoded``); all else reads from there;
     * closed one-minute windows of every dimension -> ``<root>/windows``,
       partitioned by local day and batch id;
     * running totals (stored totals plus all closed windows) ->
       ``<root>/totals/batch_id=<n>``, absolute values per batch, and to the
       live store through ``store_client`` when one is given.
+      ``streaming.repair`` adds what came too late for its window.
 
     Checkpoints live in ``<root>/checkpoints``; restarting with the same
     ``root`` resumes exactly where the last committed batch ended.
     """
-    q_reject = quarantine(messages, I.classify_orders, f"{root}/quarantine",
-                          f"{root}/checkpoints/quarantine", trigger)
-    windows = order_windows_stream(messages, ORDER_JOB_DIMENSIONS, delay)
+    landed = land_decoded(messages, I.classify_orders, root, trigger)
+    windows = closed_order_windows(accepted_orders(spark, root, trigger), ORDER_JOB_DIMENSIONS, delay)
     writer = _windows_writer(spark, f"{root}/windows", f"{root}/totals", T.ORDER_MEASURES,
                              ORDER_TOTAL_DIMENSIONS, stored_totals, utc_offset,
                              T.order_store_entries, store_client)
     q_windows = start(windows.writeStream.outputMode("append").foreachBatch(writer),
                       f"{root}/checkpoints/windows", trigger)
-    return [q_reject, q_windows]
+    return [landed, q_windows]
 
 
 def registration_metrics_job(spark: SparkSession, messages: DataFrame, root: str,
@@ -202,16 +206,15 @@ def registration_metrics_job(spark: SparkSession, messages: DataFrame, root: str
                              delay: str = REGISTRATION_WATERMARK,
                              utc_offset: str = LOCAL_UTC_OFFSET,
                              store_client=None) -> list[StreamingQuery]:
-    """The sign-up statistics job: quarantine, 30-second windows and totals, as for orders."""
-    q_reject = quarantine(messages, I.classify_users, f"{root}/quarantine",
-                          f"{root}/checkpoints/quarantine", trigger)
-    windows = registration_windows_stream(messages, USER_JOB_DIMENSIONS, delay)
+    """The sign-up statistics job: one parse, 30-second windows and totals, as for orders."""
+    landed = land_decoded(messages, I.classify_users, root, trigger)
+    windows = closed_registration_windows(accepted_users(spark, root, trigger), USER_JOB_DIMENSIONS, delay)
     writer = _windows_writer(spark, f"{root}/windows", f"{root}/totals", T.USER_MEASURES,
                              USER_JOB_DIMENSIONS, stored_totals, utc_offset,
                              T.user_store_entries, store_client)
     q_windows = start(windows.writeStream.outputMode("append").foreachBatch(writer),
                       f"{root}/checkpoints/windows", trigger)
-    return [q_reject, q_windows]
+    return [landed, q_windows]
 
 
 def order_slot_profile_job(spark: SparkSession, messages: DataFrame, root: str,

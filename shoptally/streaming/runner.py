@@ -10,19 +10,34 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 REPLAY = {"availableNow": True}
 
 
+# Late rows are judged by the watermark of the batch before, not of an older one, so that a batch without data
+# at a stop changes nothing.  This rules out two stateful operators in one query.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# State kept on the executors' disks, for state that never expires.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-          name: str | None = None) -> StreamingQuery:
+          name: str | None = None, settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start ``writer`` with a checkpoint and a trigger (default: replay what is there).
 
-    Late rows are judged by the watermark of the batch before, not of an older
-    one, so that a batch without data at a stop changes nothing.  The setting
-    that does this rules out two stateful operators in one query.
+    ``settings`` hold for this query alone: a query keeps the session's settings
+    of its start, and the session gets its own back.
     """
-    SparkSession.active().conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    conf = SparkSession.active().conf
+    settings = _ONE_WATERMARK | (settings or {})
+    before = {key: conf.get(key, None) for key in settings}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    try:
+        for key, value in settings.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -34,10 +49,8 @@ def finish(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {error}")
 
 
-def dropped_by_watermark(query: StreamingQuery) -> list[tuple[int, int]]:
-    """``(batch id, rows dropped as too late)`` for each micro-batch the query reported."""
-    out = []
-    for progress in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
-        out.append((progress["batchId"], dropped))
-    return out
+def finish_replay(query: StreamingQuery, trigger: dict | None = None) -> StreamingQuery:
+    """Wait for a query that replays what is there, so that the next one finds all its output."""
+    if (trigger or REPLAY) == REPLAY:
+        finish(query)
+    return query

@@ -87,3 +87,17 @@ def test_hours_and_totals_equal_sums_of_minutes(spark, odd_dir):
     overall = sales.window_sales(project_order_dimension(events)).agg(F.sum("units"), F.sum("amount")).first()
     total = sales.sales_by(events).first()
     assert (overall[0], overall[1]) == (total.units, total.amount)
+
+
+def test_published_totals_survive_a_replayed_batch(spark, sf_dir):
+    from shoptally.plans import totals
+    from shoptally.sources.tables import read_table
+    rows = {(r.kv_key, r.field): r for r in totals.kv_store_publish_round_trip(spark, sf_dir).collect()}
+    stored = {(r.kv_key, r.field) for r in read_table(spark, sf_dir, "kv_store").collect()}
+    assert stored <= set(rows)
+    assert all(r.published is not None and r.published == r.replayed for r in rows.values())
+    scalars = {(r.kv_key, None): r.value for r in totals.kv_scalar_sink(spark, sf_dir).collect()}
+    hashes = {(r.kv_key, r.field): r.value for r in totals.kv_hash_sink(spark, sf_dir).collect()}
+    profiles = {("orders.slot_gender.units", r.slot): r.profile for r in totals.merge_count_maps(spark, sf_dir).collect()}
+    for key, value in {**scalars, **hashes, **profiles}.items():
+        assert rows[key].published == value, key

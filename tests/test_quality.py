@@ -90,3 +90,46 @@ def test_split_keeps_whole_rows_once(spark, tmp_path):
     assert sorted(tuple(r) for r in clean.select(*profiles.columns).collect()) == rows[:2]
     assert {r.profile_id: r.failed for r in bad.collect()}[3] == ["user_name_format"]
     assert bad.count() == 2 and set(profiles.columns) <= set(bad.columns)
+
+
+def test_number_forms_match_a_table(spark):
+    from shoptally.operators.number_forms import NUMBER_FORMS, number_form_counts
+    # Made-up texts, and the forms that each has.
+    forms = {
+        "0": "integer non_negative_integer non_positive_integer decimal non_negative_decimal non_positive_decimal "
+             "canonical_integer canonical_number",
+        "7": "integer non_negative_integer positive_integer decimal non_negative_decimal positive_decimal "
+             "canonical_integer canonical_number",
+        "007": "integer non_negative_integer decimal non_negative_decimal positive_decimal",
+        "000": "integer non_negative_integer non_positive_integer decimal non_negative_decimal non_positive_decimal",
+        "+7": "positive_integer canonical_integer canonical_number",
+        "+0": "canonical_integer canonical_number",
+        "-7": "integer negative_integer non_positive_integer decimal negative_decimal non_positive_decimal "
+              "canonical_integer canonical_number",
+        "-0": "integer non_positive_integer decimal non_positive_decimal canonical_integer canonical_number",
+        "-07": "integer non_positive_integer decimal negative_decimal non_positive_decimal",
+        "0.0": "decimal non_negative_decimal non_positive_decimal canonical_number",
+        "0.50": "decimal non_negative_decimal positive_decimal canonical_number",
+        "-0.50": "decimal negative_decimal non_positive_decimal canonical_number",
+        "+1.5": "canonical_number",
+        "": "", " 7": "", "7\n": "", "7.": "", ".5": "", "1e3": "", "７": "", "1.2.3": "", "+": "", "-": "",
+    }
+    rows = [(text, None) for text in forms] + [(None, "7")]
+    found = number_form_counts(spark.createDataFrame(rows, "a string, b string"), ["a", "b"]).collect()
+    got = {(r.column_name, r.rule): (r.checked, r.passed) for r in found}
+    assert len(got) == 2 * len(NUMBER_FORMS) == 24
+    for form in NUMBER_FORMS:
+        assert got["a", form] == (len(rows), sum(form in x.split() for x in forms.values())), form
+        assert got["b", form] == (len(rows), int(form in forms["7"].split())), form
+
+
+def test_failing_codes_are_quarantined_whole(spark, tmp_path):
+    rows = [(1, "paid", "F"), (2, "PAID", "F"), (3, " paid", None), (4, "paid,unpaid", "M"), (5, "", "M"), (6, "PAID", "x")]
+    orders = spark.createDataFrame(rows, "id int, status string, gender string")
+    tagged = Q.validate(orders, Q.code_rules({"status": "unpaid,paid", "gender": "F,M"}))
+    bad = Q.split_clean(tagged, f"{tmp_path}/0").filter("quarantined")
+    assert {r.id: r.failed for r in bad.collect()} == {
+        2: ["status"], 3: ["gender", "status"], 4: ["status"], 5: ["status"], 6: ["gender", "status"]}
+    assert {(r.column_name, r.value): r["rows"] for r in Q.failing_values(bad, ["status", "gender"]).collect()} == {
+        ("status", "PAID"): 2, ("status", " paid"): 1, ("status", "paid,unpaid"): 1, ("status", ""): 1,
+        ("gender", None): 1, ("gender", "x"): 1}

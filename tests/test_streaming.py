@@ -108,7 +108,7 @@ def test_landing_job_one_row_per_message(spark):
 
 
 def test_stream_dedupe_keeps_first_copy_across_batches(spark):
-    from shoptally.streaming.dedupe import decoded_first_copies
+    from shoptally.streaming import dedupe
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     a, b = order_message(1000, 1), order_message(2000, 2)
     rows = [("orders", 0, 0, "2026-01-01 00:00:00", a), ("orders", 0, 1, "2026-01-01 00:00:01", b)]
@@ -117,9 +117,8 @@ def test_stream_dedupe_keeps_first_copy_across_batches(spark):
         (spark.createDataFrame(batch, "topic string, partition int, offset long, timestamp string, value string")
          .selectExpr("topic", "partition", "offset", "to_timestamp(timestamp) AS timestamp", "value")
          .coalesce(1).write.parquet(f"{root}/input/b{i:05d}"))
-    stream = decoded_first_copies(topic_source(spark, path=f"{root}/input/b*/*.parquet"))
-    finish(metrics.append_to_files(stream, f"{root}/out", f"{root}/ck"))
-    assert sorted(r.offset for r in spark.read.parquet(f"{root}/out").collect()) == [0, 1]
+    finish(*dedupe.first_copies_job(spark, topic_source(spark, path=f"{root}/input/b*/*.parquet"), f"{root}/job"))
+    assert {r.value: r.replays for r in dedupe.distinct_orders(spark, f"{root}/job").collect()} == {a: 2, b: 0}
 
 
 class RecordingClient:
