@@ -1,5 +1,9 @@
 """Main text of pages written for the test."""
 
+import time
+
+import pytest
+
 from shoptally.llm.html_text import extract_text, main_text
 
 LONG = "This is the first of the paragraphs that make up the article, and it is as long as they are in most of them."
@@ -21,6 +25,33 @@ def test_main_text():
     assert len(main_text("<p>" * 3000 + "<div>" * 3000 + LONG)) == len(LONG)
 
 
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>x</title><meta charset=utf-8><body><p>{LONG}</p>",
+    f"<p>{LONG[:50]}<svg/>{LONG[50:]}</p>",
+    f"<div class='page has-sidebar'><p>{LONG}</p><div class=sidebar>{LONG}</div></div>",
+    f"<div class='sidebar-layout'><nav>{LONG}</nav><p>{LONG}</p></div>",
+    f"<ul><li class=share>Share this<li>{LONG}</ul>",
+    f"<a name=top><p>{LONG}</p>",
+    f"<p><a href=/x>{LONG}<p>{LONG}",
+    f"<p title=don't>{LONG}</p>",
+    f"<p title=\"a>{LONG}</p>",
+    f"<SCRIPT>if (a < b) '</p>'</Script >{LONG}<style>p",
+    f"<select><option>One<option>Two</select><noscript><p>{LONG}</p></noscript><p>{LONG}",
+    f"<table><tr class=ad><td>{LONG}<td>x<tr><td>{LONG}</table>",
+    f"<!-- {LONG} --><!-- open > {LONG}",
+])
+def test_broken_pages_keep_their_article(page):
+    assert main_text(page) == LONG
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<li>", "<a ", "<a href='", "<p title=\"", "<!--", "<script>", "<ul><li><div>",
+                                   "</div>", "<table><tr><td>", "<a b=\"> ", "<b x='\" y=\"'>", "&amp", "<title>"])
+def test_broken_pages_take_no_longer(piece):
+    start = time.process_time()
+    main_text(LONG + piece * 100_000)
+    assert time.process_time() - start < 10
+
+
 def test_rows_and_columns_stay(spark):
     rows = [(1, "u", PAGE, "old"), (1, "u", PAGE, "old"), (None, None, None, None)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
