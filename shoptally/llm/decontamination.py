@@ -7,10 +7,14 @@ document is compared there with the items' by cosine.  Documents near an item
 are then held to its words: the longest common subsequence must cover a good
 part of the item, and most of its rarest words, which carry the answer, must
 be there.
+
+Items of a few words are too short for that.  They are looked for word by word,
+where they stand by themselves: as a sentence, a line or a whole text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoptally.llm.scratch import Scratch
 from shoptally.llm.shipping import ship_package
-from shoptally.llm.texts import parts, words
+from shoptally.llm.texts import Part, Words, parts, shingles, words
 
 _BUCKETS = 1 << 18
 _STEP, _STEPS = 8, 3  # a document's passages are _STEPS runs of _STEP words, one beginning with every run
@@ -188,6 +192,50 @@ def _matches(batches, index: Index, cosine: float, common: float, answers: int):
             ["doc_id", "item_id", "common", "near_word"])
 
 
+_STOPS = np.isin(np.arange(256), np.frombuffer(b".!?:;", np.uint8))
+
+
+def _alone(part: Part, found: Words, place: int, n: int, first: int, last: int) -> bool:
+    """Whether ``n`` words from ``place`` on, in a row with words ``first`` to ``last``, are a sentence or line of their own."""
+    def parted(i: int) -> bool:
+        """Whether a sentence or line ends before word ``i``."""
+        return (i in (first, last) or bool(_STOPS[part.data[found.ends[i - 1] - 1]])
+                or 10 in part.data[found.ends[i - 1]:found.starts[i]])
+    return parted(place) and parted(place + n)
+
+
+def _short_matches(batches, items: dict[int, tuple[np.ndarray, list[str]]]):
+    """``items`` has, by number of words, the ascending hashes of items and their ids."""
+    for batch in batches:
+        best: dict[tuple[int, str], int] = {}
+        for part in parts(batch.column(1)):
+            found = words(part)
+            for n, (hashes, ids) in items.items():
+                if len(found.hashes) < n:
+                    continue
+                runs = shingles(found.hashes, n)
+                at = np.minimum(np.searchsorted(hashes, runs), len(hashes) - 1)
+                for place in np.flatnonzero(hashes[at] == runs).tolist():
+                    row = int(np.searchsorted(found.firsts, place, side="right")) - 1
+                    first, last = int(found.firsts[row]), int(found.firsts[row + 1])
+                    if place + n <= last and _alone(part, found, place, n, first, last):
+                        for i in range(at[place], int(np.searchsorted(hashes, runs[place], side="right"))):
+                            best.setdefault((part.first + row, ids[i]), place - first)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array([row for row, _ in best], pa.int64())), pa.array([i for _, i in best], pa.string()),
+             pa.array([1.0] * len(best)), pa.array(list(best.values()), pa.int64())], ["doc_id", "item_id", "common", "near_word"])
+
+
+def _short_index(items: DataFrame) -> dict[int, tuple[np.ndarray, list[str]]]:
+    out: dict[int, list] = {}
+    for r in items.collect():
+        hashes = np.array(r.hashes, np.int64).view(np.uint64)
+        out.setdefault(len(hashes), []).append((int(shingles(hashes, len(hashes))[0]), r.item_id))
+    for found in out.values():
+        found.sort(key=lambda x: x[0])
+    return {n: (np.array([x for x, _ in found], np.uint64), [i for _, i in found]) for n, found in out.items()}
+
+
 def _hashed(batches):
     for batch in batches:
         for part in parts(batch.column(1)):
@@ -203,12 +251,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5
     """Documents that hold an item of ``benchmark``, whole or reworded.
 
     ``docs`` has an integer ``doc_id`` and ``text``, ``benchmark`` has ``item_id``
-    and ``text``; other columns are ignored, and null texts hold nothing.  Items
-    of fewer than ``least_words`` words aren't looked for, as running text has
-    them by chance.  Returns one row for each document and item: ``doc_id``,
-    ``item_id`` (as its text), ``common``, the share of the item's words that
-    occur in order, at least the parameter of that name, and ``near_word``, where
-    to look.  More than half of the item's ``answers`` rarest words are there too.
+    and ``text``; other columns are ignored, null texts hold nothing and items
+    without words are nowhere.  Returns one row for each row of ``docs`` and item
+    in it: ``doc_id``, ``item_id`` (as its text), ``common``, the share of the
+    item's words that occur in order, at least the parameter of that name, and
+    ``near_word``, where to look.  More than half of the item's ``answers`` rarest
+    words are there too.
+
+    Items of fewer than ``least_words`` words, which running text has by chance,
+    count only where all their words are a sentence, a line or a text of their own.
 
     Items are searched in groups of about ``group_words`` words, with a pass over
     the documents for each, which bounds what is sent to the tasks.
@@ -218,26 +269,39 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5
     text = F.lower(F.col("text").cast("string")).alias("text")  # beyond A-Z, too: some copies are in capitals
     docs = docs.select(F.col("doc_id").cast("long"), text)
     items = (benchmark.select(F.col("item_id").cast("string"), text)
-             .mapInArrow(_hashed, "item_id string, hashes array<long>").filter(F.size("hashes") >= least_words)
+             .mapInArrow(_hashed, "item_id string, hashes array<long>").filter(F.size("hashes") > 0)
              .dropDuplicates())
     items = Scratch(spark, "benchmark_matches").store("items", items)
-    total = items.agg(F.sum(F.size("hashes"))).first()[0] or 0
     schema = "doc_id long, item_id string, common double, near_word long"
-    if not total:
-        return spark.createDataFrame([], schema)
-    rarity, out = _rarity(docs), None
-    groups = -(-total // group_words)
-    for group in range(groups):
+    short, items = items.filter(F.size("hashes") < least_words), items.filter(F.size("hashes") >= least_words)
+    out = spark.createDataFrame([], schema)
+    for chosen in _groups(short, group_words):
+        held = spark.sparkContext.broadcast(_short_index(chosen))
+        out = out.union(docs.mapInArrow(_short_matcher(held), schema))
+    if items.isEmpty():
+        return out
+    rarity = _rarity(docs)
+    for chosen in _groups(items, group_words):
         # Few tasks for a group, as each returns a matrix with a row for every word that it has seen.
-        chosen = items.filter(F.pmod(F.xxhash64("hashes"), F.lit(groups)) == group).coalesce(4)
-        if chosen.isEmpty():
-            continue
-        held = spark.sparkContext.broadcast(_index(chosen, rarity, rank))
-        found = docs.mapInArrow(_matcher(held, cosine, common, answers), schema)
-        out = found if out is None else out.union(found)
+        held = spark.sparkContext.broadcast(_index(chosen.coalesce(4), rarity, rank))
+        out = out.union(docs.mapInArrow(_matcher(held, cosine, common, answers), schema))
     return out
 
 
+def _groups(items: DataFrame, group_words: int) -> Iterator[DataFrame]:
+    """The items in groups of about ``group_words`` words; none is empty."""
+    groups = -(-(items.agg(F.sum(F.size("hashes"))).first()[0] or 0) // group_words)
+    for group in range(groups):
+        chosen = items.filter(F.pmod(F.xxhash64("hashes"), F.lit(groups)) == group)
+        if groups == 1 or not chosen.isEmpty():
+            yield chosen
+
+
+def _short_matcher(held):
+    """The search for short items with a broadcast index."""
+    return lambda batches: _short_matches(batches, held.value)
+
+
 def _matcher(held, cosine, common, answers):
     """The search with a broadcast index."""
     return lambda batches: _matches(batches, held.value, cosine, common, answers)

@@ -44,6 +44,19 @@ def test_planted_items(spark):
                                       "item_id int, text string, doc_id int")
     for group_words in (50_000, 900):
         got = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark, group_words=group_words).collect()}
-        assert got <= planted and len(got) >= 0.97 * len(planted)
+        whole = {(902, "99"), (None, "99")}  # texts that are the item of one word
+        assert whole <= got and got - whole <= planted and len(got - whole) >= 0.97 * len(planted)
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
     assert benchmark_matches(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_stand_by_themselves(spark):
+    item = "What is the capital of Old Norland?"
+    texts = {1: item, 2: f"Some words first.\n{item}\nNord City", 3: f"Q: {item.upper()} A: Nord City", 4: f"x {item} y. {item}",
+             5: f"He asked {item}", 6: "What is the capital of Old", 7: "what is the capital of old norland", 8: None, 9: "Yes.", 10: "Yes. No."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", item), ("b", item + " "), ("c", "No."), ("d", ""), ("e", "?")], "item_id string, text string")
+    got = benchmark_matches(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.near_word for r in got} == {
+        **{(i, x): n for i, n in ((1, 0), (2, 3), (3, 1), (4, 9)) for x in "ab"}, (10, "c"): 1}
+    assert len(got) == 9
