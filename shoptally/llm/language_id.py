@@ -87,19 +87,22 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, clusters: int = 4, p
     """Add ``lang_pred``, ``score`` and ``rejected`` to every row of ``docs``, from its whole ``text`` alone.
 
     ``labelled`` has ``text`` and ``lang``; rows with a null are left out.  About
-    ``per_language`` texts of each language are used, chosen by a hash of the
-    text, all of them where there are fewer.  ``lang_pred`` is a language of
+    ``per_language`` different texts of each language are used, chosen by a hash
+    of the text, all of them where there are fewer.  ``lang_pred`` is a language of
     ``labelled``, or ``und`` for a text that is null or has no letter (or if
-    nothing is labelled); ``score`` is the cosine, from 0 to 1.  Columns of
+    nothing is labelled); ``score`` is the cosine, from 0 to 1; of
+    equally near languages the first by name is taken.  Columns of
     ``docs`` other than ``text`` are returned as they are, but for former
     columns of the new names.
     """
     spark = docs.sparkSession
     ship_package(spark)
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r.lang: r.n for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n))) if sizes else F.lit(None)
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * (share[F.col("lang")] if sizes else 0))
+    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * (share[F.col("lang")] if sizes else 0)) \
+        .dropDuplicates()
     seen = {r.bucket: r.n for r in chosen.select("text").mapInArrow(_frequencies, "bucket long, n long")
             .groupBy("bucket").agg(F.sum("n").alias("n")).collect()}
     found = np.array([seen.get(i, 0) for i in range(_BUCKETS)])

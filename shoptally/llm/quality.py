@@ -18,6 +18,8 @@ _WHITE = " \t\n\x0b\f\r"
 _SYMBOL = "[#*$%&|<>]"
 _BUCKETS = 1 << 16
 _DOUBT = 5
+_SENT_IDS = 5_000_000  # so many ids of trusted texts are sent to all tasks; more are joined by a shuffle
+_UNIT = 1 << 20  # scores are summed as whole numbers of this part, so the order of the sum doesn't matter
 
 
 def _covered(starts: Column) -> Column:
@@ -77,7 +79,9 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, least_score: float = -
     """
     scratch = Scratch(docs.sparkSession, "quality")
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.col("text").cast("string").alias("text"))
-    trusted = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    trusted = scratch.store("trusted", trusted.select("doc_id").distinct()).withColumn("trusted", F.lit(1))
+    if trusted.count() <= _SENT_IDS:
+        trusted = F.broadcast(trusted)  # else every text would be shuffled to mark a few
     marked = docs.join(trusted, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(0)).alias("trusted"))
     seen = scratch.store("seen", _grams(marked, "trusted").groupBy("bucket").agg(
         F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good")))
@@ -87,9 +91,9 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, least_score: float = -
     share = float(sums.good or 0) / float(sums.raw or 1) or 1.0
     good = F.col("good") if sums.good else F.col("raw") * F.lit(share)
     ratio = F.log((good + _DOUBT) / (F.col("raw") * F.lit(share) + _DOUBT))
-    ratios = seen.select("bucket", ratio.alias("ratio"))  # a row for each bucket: small whatever the corpus
+    ratios = seen.select("bucket", F.round(ratio * _UNIT).cast("long").alias("ratio"))  # a row for each bucket: small whatever the corpus
     scores = (_grams(docs, "row_key").join(F.broadcast(ratios), "bucket")
-              .groupBy("row_key").agg(F.avg("ratio").alias("score")))
+              .groupBy("row_key").agg((F.sum("ratio") / F.count("ratio") / _UNIT).alias("score")))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     # Stored, as a filter on the counts would otherwise be worked out in place of them, again for every window.
     return (scratch.store("counts", _counts(docs)).withColumn("base_failed", base_failed).join(scores, "row_key")
