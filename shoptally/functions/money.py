@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
+MOST_MONEY = 9999999999999998.0  # the greatest double that MONEY holds
 # Exact type for summing unrounded prices; rounding happens after the sum.
 EXACT = "decimal(38,18)"
 
@@ -21,6 +22,12 @@ def money(col: Column | str) -> Column:
     return c.cast("string").try_cast(MONEY)
 
 
+def has_cents(col: Column | str) -> Column:
+    """Whether ``money`` has a value: false for NaN, infinite and absurdly large amounts, null for null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.between(-MOST_MONEY, MOST_MONEY)
+
+
 def exact(col: Column | str) -> Column:
     """A double as an exact decimal, for sums that are rounded afterwards."""
     c = F.col(col) if isinstance(col, str) else col

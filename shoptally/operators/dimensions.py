@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import OVERALL_MEMBER, ORDER_DIMENSIONS, USER_DIMENSIONS
-from ..functions.money import money
+from ..functions.money import has_cents, money
 from ..functions.time import event_time
 
 OVERALL = "default"
@@ -29,10 +29,14 @@ def member_column(dim: str, known: dict[str, str]) -> Column:
 
 
 def counted_orders(orders: DataFrame) -> DataFrame:
-    """Orders that carry an event time and both measures; all statuses count."""
+    """Orders that carry an event time and both measures; all statuses count.
+
+    An amount that money can't hold makes the order count for neither measure;
+    ``quality.order_rules`` names it.
+    """
     return orders.filter(F.col("order_time_series").isNotNull()
                          & F.col("num").isNotNull()
-                         & F.col("total_price").isNotNull())
+                         & has_cents("total_price"))
 
 
 def project_order_dimension(orders: DataFrame, dim: str = OVERALL) -> DataFrame:

@@ -2,40 +2,49 @@
 
 A row is late when some row that arrived before it carries an event time more
 than the watermark delay ahead.  The greatest earlier event time is a prefix
-maximum over arrival order; it is computed in blocks so that no task scans a
-whole partition or topic:
-
-1. a window inside each (group, block) gives the running maximum over the
-   earlier rows of the block;
-2. one row per block holds the block's maximum; a window over blocks (one row
-   per block, small) gives the maximum carried in from earlier blocks;
-3. a join on (group, block) combines both.
+maximum over arrival order, found without a scan over raw messages:
+
+1. rows that arrived at the same instant are reduced to their greatest event
+   time, which also combines before the shuffle;
+2. instants are scanned in blocks, the blocks' maxima in coarser blocks, and so
+   on, so that no scan sees more than ``width`` rows, however dense the traffic;
+3. a join on the instant brings the result back to the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_LEVELS = 2  # blocks of width and of width squared; what is left is a handful of rows
+
+
+def _with_prior(tops: DataFrame, groups: list[str], width: int, levels: int) -> DataFrame:
+    """Add ``_prior``, the greatest ``_top`` at a smaller ``_at``; ``tops`` has one row per group and ``_at``."""
+    before = Window.partitionBy(*groups, *(["_block"] if levels else [])).orderBy("_at") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    if not levels:
+        return tops.withColumn("_prior", F.max("_top").over(before))
+    tops = tops.withColumn("_block", F.floor(F.col("_at") / width))
+    blocks = tops.groupBy(*groups, F.col("_block").alias("_at")).agg(F.max("_top").alias("_top"))
+    carried = _with_prior(blocks, groups, width, levels - 1).select(
+        *groups, F.col("_at").alias("_block"), F.col("_prior").alias("_carried"))
+    return (tops.withColumn("_inside", F.max("_top").over(before)).join(carried, [*groups, "_block"])
+            .withColumn("_prior", F.greatest("_inside", "_carried")).drop("_block", "_inside", "_carried"))
+
 
-def strict_prefix_max(df: DataFrame, value: str, order: str, block: Column,
+def strict_prefix_max(df: DataFrame, value: str, order: str, width: int = 100_000,
                       groups: list[str] | None = None, out: str = "prior_max") -> DataFrame:
-    """Add ``out``: the greatest ``value`` over rows with a strictly smaller ``order``.
+    """Add ``out``: the greatest ``value`` over rows with a strictly smaller ``order``, a whole number.
 
-    ``order`` must be a numeric column; ``block`` must not decrease with it.
-    Rows with equal ``order`` do not see each other.
+    Rows with equal ``order`` do not see each other.  Many rows with one
+    ``order`` meet in a join, where Spark splits them, not in a window.
     """
     groups = groups or []
-    rows = df.withColumn("_block", block)
-    inside = Window.partitionBy(*groups, "_block").orderBy(order) \
-        .rangeBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumn("_local", F.max(value).over(inside))
-    blocks = rows.groupBy(*groups, "_block").agg(F.max(value).alias("_bmax"))
-    before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.withColumn("_carried", F.max("_bmax").over(before)).drop("_bmax")
-    return (local.join(carried, [*groups, "_block"])
-            .withColumn(out, F.greatest("_local", "_carried"))
-            .drop("_block", "_local", "_carried"))
+    tops = df.groupBy(*groups, F.col(order).alias("_at")).agg(F.max(value).alias("_top"))
+    prior = _with_prior(tops, groups, width, _LEVELS).select(
+        *groups, F.col("_at").alias(order), F.col("_prior").alias(out))
+    return df.join(prior, [*groups, order])
 
 
 def late_flags(decoded: DataFrame, delay_ms: int = 3000, block_size: int = 100_000) -> DataFrame:
@@ -46,14 +55,14 @@ def late_flags(decoded: DataFrame, delay_ms: int = 3000, block_size: int = 100_0
     is later than the row's event time.
     """
     rows = decoded.select("partition", "offset", F.col("order_time_series").alias("ms"))
-    with_prior = strict_prefix_max(rows, "ms", "offset", F.floor(F.col("offset") / block_size))
+    with_prior = strict_prefix_max(rows, "ms", "offset", block_size)
     late = F.coalesce(F.col("prior_max") - F.lit(delay_ms) > F.col("ms"), F.lit(False))
     return with_prior.select("partition", "offset", F.timestamp_millis("ms").alias("event_time"),
                              late.alias("late"))
 
 
 def late_row_audit(decoded: DataFrame, delay_ms: int = 3000,
-                   block_micros: int = 60_000_000, offset_block: int = 100_000,
+                   block_micros: int = 100_000, offset_block: int = 100_000,
                    time_col: str = "order_time_series") -> DataFrame:
     """Accepted, late and worst lag per event-time hour, by arrival order.
 
@@ -63,10 +72,8 @@ def late_row_audit(decoded: DataFrame, delay_ms: int = 3000,
     """
     rows = decoded.select("partition", "offset", F.unix_micros("timestamp").alias("arrival"),
                           F.col(time_col).alias("ms"))
-    by_time = strict_prefix_max(rows, "ms", "arrival", F.floor(F.col("arrival") / block_micros),
-                                out="prior_by_time")
-    by_offset = strict_prefix_max(by_time, "ms", "offset", F.floor(F.col("offset") / offset_block),
-                                  ["partition"], out="prior_in_partition")
+    by_time = strict_prefix_max(rows, "ms", "arrival", block_micros, out="prior_by_time")
+    by_offset = strict_prefix_max(by_time, "ms", "offset", offset_block, ["partition"], "prior_in_partition")
     prior = F.greatest("prior_by_time", "prior_in_partition")
     lag = prior - F.col("ms")
     flagged = by_offset.select(

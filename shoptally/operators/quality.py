@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import LOCAL_UTC_OFFSET
+from ..functions.money import has_cents
 from ..functions.time import event_time, local_text
 
 # Mobile number: 11 digits, prefix 13x, 144, 147, 15x except 154, 176-178 or 18x.
@@ -158,6 +159,7 @@ def registration_rules(utc_offset: str = LOCAL_UTC_OFFSET) -> dict[str, Column]:
 def order_rules(utc_offset: str = LOCAL_UTC_OFFSET) -> dict[str, Column]:
     return {
         "has_time": F.col("order_time_series").isNotNull(),
+        "amount_in_range": F.coalesce(has_cents("total_price"), F.lit(True)),
         "has_measures": F.col("num").isNotNull() & F.col("total_price").isNotNull(),
         "phone_mobile": mobile_format("phone"),
         "time_text": time_text_matches("order_time", "order_time_series", utc_offset),

@@ -60,7 +60,7 @@ def validate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag landed orders; rows the sales totals skip go to quarantine with their reasons."""
     tagged = Q.validate(read_table(spark, data_dir, "order_events"), Q.order_rules())
-    skipped = F.array_contains("failed", "has_time") | F.array_contains("failed", "has_measures")
+    skipped = F.arrays_overlap("failed", F.array(*map(F.lit, ("has_time", "has_measures", "amount_in_range"))))
     return _checked(spark, tagged, "order_checks", skipped)
 
 

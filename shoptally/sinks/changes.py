@@ -14,9 +14,9 @@ class ChangeLog:
 
     ``merge`` reduces rows of several batches to the table they stand for, and
     merging its results again changes nothing else: sums per key, or the latest
-    row per key.  Every ``every`` batches all rows so far are merged into
-    ``<root>/merged/batch_id=<n>``, so a reader opens at most ``every`` small
-    folders and one merged one, however long the job has run.
+    row per key.  When ``every`` folders have gathered, all rows so far are merged
+    into ``<root>/merged/batch_id=<n>``, so a reader opens at most ``every``
+    folders, however long the job has run.
 
     A replayed batch replaces its own rows, and the rows read ``before`` it are
     the same as the first time.
@@ -27,7 +27,7 @@ class ChangeLog:
 
     def folders(self, before: int | None = None, merged_before: int | None = None) -> list[str]:
         """The folders that hold all rows of the batches before ``before`` (default: of all)."""
-        merged = committed_ids(self.spark, f"{self.root}/merged", before=merged_before or before, newest=1)
+        merged = committed_ids(self.spark, f"{self.root}/merged", before=before if merged_before is None else merged_before, newest=1)
         since = merged[0] if merged else None
         changes = committed_ids(self.spark, f"{self.root}/changes", after=since, before=before)
         return ([f"{self.root}/merged/batch_id={i}" for i in merged]
@@ -40,7 +40,6 @@ class ChangeLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         write_snapshot(rows, f"{self.root}/changes", batch_id)
-        if batch_id % self.every == self.every - 1:
-            # A replay must not read the merged rows that it is about to replace.
-            merged = self.read(before=batch_id + 1, merged_before=batch_id)
-            write_snapshot(merged, f"{self.root}/merged", batch_id)
+        # A replay must not read the merged rows that it is about to replace.
+        if len(self.folders(before=batch_id + 1, merged_before=batch_id)) > self.every:
+            write_snapshot(self.read(before=batch_id + 1, merged_before=batch_id), f"{self.root}/merged", batch_id)

@@ -3,9 +3,10 @@
 Sales arrive up to many minutes late, so the board of a tick can change after
 it was first shown.  Each micro-batch therefore:
 
-1. adds its per-tick sums (``operators.dashboard.tick_sums``) to a state table
-   partitioned by local day and batch id -- the per-day snapshot of every
-   category, quiet ones included;
+1. adds its per-tick sums (``operators.dashboard.tick_sums``) to the state of
+   each local day it touches -- the day's snapshot of every category, quiet ones
+   included, merged from time to time (``sinks.changes``), so a batch opens the
+   same few files after a year as on the first day;
 2. recomputes, from that state, the board of every tick at or after its
    earliest sale in each day it touched, writes the rows to
    ``<root>/board/batch_id=<n>`` and prints or publishes its lines.
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import LOCAL_UTC_OFFSET, offset_millis
 from ..functions.money import EXACT, MONEY_SUM, round_money
 from ..operators import dashboard as D
+from ..sinks.changes import ChangeLog
 from ..sinks.snapshots import write_snapshot
 from .runner import start
 
@@ -61,40 +63,33 @@ def stream_dashboard(spark: SparkSession, sales: DataFrame, root: str, k: int =
     ``publish(lines_df, batch_id)`` receives each batch's report lines
     (``as_of, line``); by default nothing is printed.
     """
-    state = f"{root}/state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums = D.tick_sums(batch, utc_offset=utc_offset).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint"))
-        (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(state))
-        if not batch_ids_in(spark, state, batch_id):
-            return  # nothing countable in this batch: no tick changes
+        sums = D.tick_sums(batch, utc_offset=utc_offset).persist()
         # Only ticks at or after the batch's earliest sale of each day can change.
-        since = (spark.read.parquet(state).filter(F.col("batch_id") == batch_id)
-                 .groupBy("day").agg(F.min("tick").alias("since_tick")))
-        history = (spark.read.parquet(state).filter(F.col("batch_id") <= batch_id)
-                   .join(since.select("day"), "day", "left_semi"))
-        board = D.board_from_tick_sums(history, utc_offset=utc_offset, since=since)
-        if publish is not None:
-            board = board.persist()
-        write_snapshot(D.dashboard_rows(board, "category", k), f"{root}/board", batch_id)
-        if publish is not None:
-            publish(D.report_lines(board, "category", k, utc_offset), batch_id)
-            board.unpersist()
+        since = sums.groupBy("day").agg(F.min("tick").alias("since_tick"))
+        days = [row["day"] for row in since.collect()]  # today, and yesterday if sales came late
+        history = None
+        for day in days:
+            log = ChangeLog(spark, f"{root}/state/day={day}", _tick_totals)
+            log.write(sums.filter(F.col("day") == day), batch_id)
+            state = log.read(before=batch_id + 1)
+            history = state if history is None else history.unionByName(state)
+        if history is not None:
+            board = D.board_from_tick_sums(history, utc_offset=utc_offset, since=since)
+            if publish is not None:
+                board = board.persist()
+            write_snapshot(D.dashboard_rows(board, "category", k), f"{root}/board", batch_id)
+            if publish is not None:
+                publish(D.report_lines(board, "category", k, utc_offset), batch_id)
+                board.unpersist()
+        sums.unpersist()
 
     return start(sales.writeStream.foreachBatch(write), f"{root}/checkpoints/dashboard", trigger)
 
 
-def batch_ids_in(spark: SparkSession, state: str, batch_id: int) -> bool:
-    """Whether the day-partitioned state table holds rows of ``batch_id`` (file listing only)."""
-    sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(state)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return False
-    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{state}/day=*/batch_id={batch_id}")
-    return bool(fs.globStatus(pattern))
+def _tick_totals(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("day", "bucket", "tick", "key").agg(F.sum("tick_sum").cast(EXACT).alias("tick_sum"))
 
 
 def dashboard_result(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ def late_flags_job(spark: SparkSession, messages: DataFrame, root: str, delay_ms
         rows = batch.select("partition", "offset", F.col("order_time_series").alias("ms"))
         before = latest_snapshot(spark, f"{root}/max", before=batch_id)
         carried = before.first()["ms"] if before is not None else None
-        inside = strict_prefix_max(rows, "ms", "offset", F.floor(F.col("offset") / 100_000))
+        inside = strict_prefix_max(rows, "ms", "offset")
         prior = F.greatest("prior_max", F.lit(carried).cast("bigint"))
         late = F.coalesce(prior - F.lit(delay_ms) > F.col("ms"), F.lit(False))
         flags = inside.select("partition", "offset", F.timestamp_millis("ms").alias("event_time"),

@@ -133,3 +133,14 @@ def test_failing_codes_are_quarantined_whole(spark, tmp_path):
     assert {(r.column_name, r.value): r["rows"] for r in Q.failing_values(bad, ["status", "gender"]).collect()} == {
         ("status", "PAID"): 2, ("status", " paid"): 1, ("status", "paid,unpaid"): 1, ("status", ""): 1,
         ("gender", None): 1, ("gender", "x"): 1}
+
+
+def test_amounts_that_money_cannot_hold_count_for_neither_measure(spark):
+    from shoptally.operators.sales import sales_by
+    rows = [(1, 1, 2.5), (1, 2, float("nan")), (1, 4, 1e16), (1, 8, float("-inf")), (1, 16, -9999999999999998.0), (1, 32, None)]
+    orders = spark.createDataFrame(rows, "order_time_series long, num int, total_price double") \
+        .selectExpr("*", "'F' AS gender", "13812345678L AS phone", "'x' AS order_time")
+    total = sales_by(orders).first()
+    assert (total.units, str(total.amount)) == (17, "-9999999999999995.50")
+    failed = {r.num: "amount_in_range" in r.failed for r in Q.validate(orders, Q.order_rules()).collect()}
+    assert failed == {1: False, 2: True, 4: True, 8: True, 16: False, 32: False}

@@ -105,6 +105,10 @@ def test_landing_job_one_row_per_message(spark):
         finish(landing.orders_to_jdbc_job(topic_source(spark, path=f"{root}/input/b*/*.parquet"),
                                           url, "orders", f"{root}/ck", props))
     assert jdbc.read_batch(spark, url, "orders", None, props).count() == 5
+    finish(landing.orders_to_jdbc_job(topic_source(spark, path=f"{root}/input/b*/*.parquet"),
+                                      url, "orders", f"{root}/ck2", props))  # another job shares the table
+    rows = jdbc.read_batch(spark, url, "orders", None, props, split_by="offset", splits=3)
+    assert rows.rdd.getNumPartitions() == 3 and sorted(r.offset for r in rows.collect()) == sorted([*range(5)] * 2)
 
 
 def test_stream_dedupe_keeps_first_copy_across_batches(spark):
