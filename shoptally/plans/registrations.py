@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import registrations as R
+from ..operators.attribution import signup_source_sales as _source_sales
 from ..operators.dimensions import project_user_dimension as _project
 from ..session import run_dir
 from ..sources.tables import read_table
@@ -94,3 +95,28 @@ REGISTRATIONS_BY_ALL_DIMENSIONS_SQL = "\nUNION ALL\n".join(
     if d != "default" else
     f"SELECT 'default' AS dimension, 'default' AS member, {_REGS} FROM registrations WHERE {_HAS_TIME}"
     for d, m in [("default", None), ("gender", "gender"), ("address", "address"), ("age", "age")])
+
+
+def signup_source_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per sign-up source, each order counted for its buyer's latest earlier sign-up."""
+    return _source_sales(read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "registrations"))
+
+
+SIGNUP_SOURCE_SALES_SQL = """
+WITH signups AS (
+  SELECT user_name, register_time_series AS ms, max(register_source) AS source FROM registrations
+  WHERE user_name IS NOT NULL AND register_time_series IS NOT NULL AND register_label > 0 GROUP BY ALL),
+found AS (
+  SELECT o.user_name, o.num, CAST(CAST(o.total_price AS VARCHAR) AS DECIMAL(18,2)) AS amount,
+         s.ms IS NOT NULL AS signed_up, s.source
+  FROM order_events o ASOF LEFT JOIN signups s ON o.user_name = s.user_name AND o.order_time_series >= s.ms
+  WHERE o.order_time_series IS NOT NULL AND o.num IS NOT NULL AND o.total_price IS NOT NULL),
+keys AS (
+  SELECT true AS signed_up, register_source, coalesce(sum(register_label), 0) AS registrations FROM registrations
+  WHERE register_time_series IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT false, NULL, 0)
+SELECT k.signed_up, k.register_source, CAST(k.registrations AS BIGINT) AS registrations,
+       count(DISTINCT f.user_name) AS buyers, CAST(coalesce(sum(f.num), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(f.amount), 0) AS DECIMAL(28,2)) AS amount
+FROM keys k LEFT JOIN found f ON f.signed_up = k.signed_up AND f.source IS NOT DISTINCT FROM k.register_source
+GROUP BY ALL"""
