@@ -59,12 +59,19 @@ def publish_json(spark: SparkSession, data_dir: str, target: str | None = None)
     return I.decode_orders(published).select(*ORDER_COLUMNS)
 
 
+def _landed(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` stored and read back, as the audit reads them several times and each would parse all messages."""
+    path = f"{run_dir(spark, job)}/decoded"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def late_row_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3000) -> DataFrame:
     """Accepted order messages per event-time hour, how many arrived late, and the worst lag."""
     classified = I.classify_orders(_order_messages(spark, data_dir))
     decoded = classified.filter(F.col("outcome") == "accepted").select(
         "partition", "offset", "timestamp", "order_time_series")
-    return late_row_audit_of(decoded, delay_ms)
+    return late_row_audit_of(_landed(spark, decoded, "late_orders"), delay_ms)
 
 
 def registration_late_row_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3000) -> DataFrame:
@@ -72,4 +79,4 @@ def registration_late_row_audit(spark: SparkSession, data_dir: str, delay_ms: in
     classified = I.classify_users(read_table(spark, data_dir, "user_messages"))
     decoded = classified.filter(F.col("outcome") == "accepted").select(
         "partition", "offset", "timestamp", "register_time_series")
-    return late_row_audit_of(decoded, delay_ms, time_col="register_time_series")
+    return late_row_audit_of(_landed(spark, decoded, "late_users"), delay_ms, time_col="register_time_series")

@@ -31,18 +31,21 @@ def late_flags_job(spark: SparkSession, messages: DataFrame, root: str, delay_ms
     ``<root>/flags/batch_id=<n>``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("partition", "offset", F.col("order_time_series").alias("ms"))
-        before = latest_snapshot(spark, f"{root}/max", before=batch_id)
-        carried = before.first()["ms"] if before is not None else None
-        inside = strict_prefix_max(rows, "ms", "offset")
-        prior = F.greatest("prior_max", F.lit(carried).cast("bigint"))
-        late = F.coalesce(prior - F.lit(delay_ms) > F.col("ms"), F.lit(False))
-        flags = inside.select("partition", "offset", F.timestamp_millis("ms").alias("event_time"),
-                              late.alias("late"))
-        write_snapshot(flags, f"{root}/flags", batch_id)
-        seen = rows.agg(F.max("ms").alias("ms")).select(
-            F.greatest("ms", F.lit(carried).cast("bigint")).alias("ms"))
-        write_snapshot(seen, f"{root}/max", batch_id)
+        rows = batch.select("partition", "offset", F.col("order_time_series").alias("ms")).persist()  # parsed once
+        try:
+            before = latest_snapshot(spark, f"{root}/max", before=batch_id)
+            carried = before.first()["ms"] if before is not None else None
+            inside = strict_prefix_max(rows, "ms", "offset")
+            prior = F.greatest("prior_max", F.lit(carried).cast("bigint"))
+            late = F.coalesce(prior - F.lit(delay_ms) > F.col("ms"), F.lit(False))
+            flags = inside.select("partition", "offset", F.timestamp_millis("ms").alias("event_time"),
+                                  late.alias("late"))
+            write_snapshot(flags, f"{root}/flags", batch_id)
+            seen = rows.agg(F.max("ms").alias("ms")).select(
+                F.greatest("ms", F.lit(carried).cast("bigint")).alias("ms"))
+            write_snapshot(seen, f"{root}/max", batch_id)
+        finally:
+            rows.unpersist()
 
     return start(I.decode_orders(messages).writeStream.foreachBatch(write),
                  f"{root}/checkpoints/flags", trigger)
