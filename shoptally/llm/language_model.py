@@ -9,7 +9,8 @@ are stored in blocks of some megabytes, each asks once for each word it has.
 The filter is made in segments, by hash of the pair.  Their number grows with
 the corpus; one pass over the texts takes as many segments as a broadcast may
 hold and scores the pairs that belong to them, so a larger model takes more
-passes and no more memory.
+passes and no more memory.  Each pass stores its scores and releases its part of
+the filter before the next begins.
 """
 
 from __future__ import annotations
@@ -127,7 +128,7 @@ def _places(keys: np.ndarray, level: np.ndarray, sizes) -> np.ndarray:
 
 
 def _filter_segment(table: pa.Table) -> pa.Table:
-    """The segment's part of the filter, which holds every pair seen in training."""
+    """The segment's part of the filter, which holds every pair seen in training, and how many were seen once."""
     distinct, total, _ = _merged(table, np.uint32)
     level = np.where(total > 1, np.floor(2 * np.log2(np.maximum(total, 2) / 2) + 1e-9).astype(np.int64) + 2, total)
     size = 8 * (int(level.sum()) * _BITS // 8 + 8)
@@ -136,7 +137,8 @@ def _filter_segment(table: pa.Table) -> pa.Table:
     levels = np.arange(len(entries)) - np.repeat(np.cumsum(level) - level, level)
     for i in range(0, len(entries), _AT_ONCE):
         bits[_places(entries[i:i + _AT_ONCE], levels[i:i + _AT_ONCE], np.uint64(size)).ravel()] = True
-    return pa.table({"segment": table["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+    return pa.table({"segment": table["segment"][:1], "n_single": pa.array([int(np.count_nonzero(total == 1))], pa.int64()),
+                     "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
 
 class LogFrequencyFilter:
@@ -187,8 +189,10 @@ def _scored(table: pa.Table, answers: pa.Table, held: LogFrequencyFilter, total:
         single = (counts + 0.1) / (total + 0.1 * (distinct + 1))
         pair = held.counts(_pairs(hashes, tokens))
         mine = pair >= 0
-        followed = np.maximum(pair, 0) / np.maximum(np.maximum(counts[_before(tokens)], pair), 1)
-        probability = weight * followed + (1 - weight) * single[tokens]
+        before = counts[_before(tokens)]
+        pair = np.minimum(np.minimum(pair, before), counts[tokens])  # a pair is no more frequent than its words
+        share = np.where(before > 0, weight, 0)
+        probability = share * np.maximum(pair, 0) / np.maximum(before, 1) + (1 - share) * single[tokens]
         firsts = np.concatenate(([0], np.cumsum(table["lengths"][i].as_py())[:-1]))
         out.append(pa.table({
             "doc_id": pa.array(table["doc_ids"][i].as_py(), pa.int64()),
@@ -201,16 +205,19 @@ def _scored(table: pa.Table, answers: pa.Table, held: LogFrequencyFilter, total:
     return pa.concat_tables(out)
 
 
-def language_model_scores(docs: DataFrame, trained, weight: float = 0.03, broadcast_bytes: int = 128 << 20) -> DataFrame:
+def language_model_scores(docs: DataFrame, trained, broadcast_bytes: int = 128 << 20) -> DataFrame:
     """Log10 probability of every whole text under a model learned from the rows where ``trained`` holds.
 
     ``docs`` has an integer ``doc_id`` and ``text`` (null: empty); ``trained`` is
     a condition on its columns, null counting as false.  A text's tokens are its
     words, A-Z as a-z, and one end.  A word w after v has probability
-    ``weight`` x c(v w) / c(v) + (1 - ``weight``) x p(w), c(v w) from the filter
-    and p(w) the base model: (c(w) + 0.1) / (N + 0.1 x (V + 1)) for N training
-    tokens, V of them distinct.  A small weight costs texts of new pairs little
-    and still tells known passages; raise it for natural prose.
+    x * c(v w) / c(v) + (1 - x) * p(w), c(v w) from the filter and p(w) the base
+    model: (c(w) + 0.1) / (N + 0.1 * (V + 1)) for N training tokens, V of them
+    distinct.  x comes from the training counts: the share of all pairs that were
+    seen more than once, which is how often the next pair is a known one (Good and
+    Turing).  After a word that training lacks, the base model decides alone.  The
+    driver holds at most about ``broadcast_bytes`` of the filter at a time.
+    Rows without ``doc_id`` and repeated rows are texts like all others.
 
     Returns, per row of ``docs``: ``doc_id``, ``held_out`` (not trained on),
     ``n_tokens``, ``n_known`` (tokens with a count), ``train_tokens`` (N),
@@ -229,8 +236,10 @@ def language_model_scores(docs: DataFrame, trained, weight: float = 0.03, broadc
                             .groupBy("segment").applyInArrow(
         _answers, "block string, segment long, counts binary, n_distinct long, n_tokens long"))
     filters = scratch.store("filters", columns.mapInArrow(lambda x: _counted(x, segments, True), _COUNTS)
-                            .groupBy("segment").applyInArrow(_filter_segment, "segment long, bits binary"))
+                            .groupBy("segment").applyInArrow(_filter_segment, "segment long, n_single long, bits binary"))
     distinct, total = (x or 0 for x in answers.agg(F.sum("n_distinct"), F.sum("n_tokens")).first())
+    single = filters.agg(F.sum("n_single")).first()[0] or 0
+    weight = 1 - (single + 1) / (total + 2)  # below 1, so that no text is impossible
 
     # Passes, each over as many segments as fit into one broadcast.
     sizes = filters.select("segment", F.octet_length("bits").alias("n")).orderBy("segment").collect()
@@ -241,12 +250,14 @@ def language_model_scores(docs: DataFrame, trained, weight: float = 0.03, broadc
         passes[-1].append(segment)
         filled += n
     scores = None
-    for chosen in passes:
+    for i, chosen in enumerate(passes):
         found = {r.segment: bytes(r.bits) for r in filters.filter(F.col("segment").isin(chosen)).collect()} if chosen else {}
         held = spark.sparkContext.broadcast(LogFrequencyFilter(segments, found))
-        part = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        del found
+        part = scratch.store(f"scores{i}", blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
             _scorer(held, total, distinct, weight),
-            "doc_id long, trained boolean, row string, n_tokens long, n_known long, base_score double, score double")
+            "doc_id long, trained boolean, row string, n_tokens long, n_known long, base_score double, score double"))
+        held.destroy()
         scores = part if scores is None else scores.union(part)
     if len(passes) > 1:
         same = ("doc_id", "trained", "n_tokens", "n_known", "base_score")

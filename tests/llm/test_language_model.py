@@ -36,7 +36,7 @@ def test_scores(spark, monkeypatch, passes):
     data = rows()
     docs = spark.createDataFrame([(i, t, "x") for i, t in data], "doc_id int, text string, score string").repartition(3)
     monkeypatch.setattr(language_model, "_SEGMENT_TOKENS", 20_000)
-    got = language_model_scores(docs, F.col("doc_id") % 5 != 0, weight=0.5, broadcast_bytes=10**9 if passes == 1 else 1).collect()
+    got = language_model_scores(docs, F.col("doc_id") % 5 != 0, broadcast_bytes=10**9 if passes == 1 else 1).collect()
     seen = Counter(t for i, text in data if i % 5 for t in tokens(text))
     total, base = sum(seen.values()), lambda t: (seen[t] + 0.1) / (sum(seen.values()) + 0.1 * (len(seen) + 1))
     assert len(got) == len(data)
@@ -79,3 +79,9 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, None)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.held_out, r.n_known) for r in language_model_scores(docs, F.col("doc_id") > 0).collect()) == [
         (0, True, 1), (1, False, 1)]
+
+
+def test_new_pairs_are_possible_where_all_known_ones_repeat(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b"), (2, "a b"), (3, "b a")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model_scores(docs, F.col("doc_id") < 3).collect()}
+    assert -20 < got[3] < got[1] < 0
