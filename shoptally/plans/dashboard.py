@@ -99,3 +99,16 @@ board AS (
 SELECT as_of, goods_type, amount,
        CAST(row_number() OVER (PARTITION BY as_of ORDER BY amount DESC, goods_type ASC) AS INTEGER) AS rank
 FROM board"""
+
+SALES_DAY_CLOSE_SQL = """
+WITH sales AS (
+  SELECT *, epoch_ms(ts) - (epoch_ms(ts) + 28800000) % 86400000 AS day_ms,
+         CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 18)) AS exact
+  FROM sale_deliveries
+  WHERE sale_id IS NOT NULL AND ts IS NOT NULL AND category IS NOT NULL AND price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY delivered_at, delivery_id) = 1)
+SELECT make_timestamp(day_ms * 1000) AS day_start, category, COUNT(*) AS sales,
+       CAST(ROUND(COALESCE(SUM(exact) FILTER (WHERE epoch_us(delivered_at) < (day_ms + 86400000) * 1000), 0), 2)
+            AS DECIMAL(28, 2)) AS live_amount,
+       CAST(ROUND(SUM(exact), 2) AS DECIMAL(28, 2)) AS final_amount
+FROM sales GROUP BY ALL"""

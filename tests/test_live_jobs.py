@@ -3,6 +3,7 @@
 import json
 import random
 from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from shoptally.sinks.changes import ChangeLog
 from shoptally.sinks.kv import StoreTable
 from shoptally.sources.schemas import MESSAGE_SCHEMA, ORDER_COLUMNS
 from shoptally.sources.topic import topic_source
-from shoptally.streaming import dedupe, late, metrics, publish, relay, repair
+from shoptally.streaming import day_close, dedupe, late, metrics, publish, relay, repair
 from shoptally.streaming.decoded import quarantined
 from shoptally.streaming.runner import finish
 
@@ -238,3 +239,40 @@ def test_store_table_keeps_the_latest_values(spark, tmp_path):
     assert {(r.kv_key, r.field): r.value for r in store.read().collect()} == {
         ("x", None): "7", ("x", ""): "2", ("y", "f"): "5", ("y", "g"): "6"}
     assert {r.value for r in store.read("a", before=1).collect()} == {"4", "2", "3"}
+
+
+def test_each_sale_counts_once_on_its_day(spark, tmp_path, one_partition):
+    midnight = datetime(2026, 11, 10, 16, tzinfo=timezone.utc)  # of the 11th, at UTC+8
+
+    def at(minutes):
+        return midnight + timedelta(minutes=minutes)
+
+    # delivery_id, delivered_at, sale_id, ts, category, price: made up for the test
+    batches = [
+        [(1, at(-9), 1, at(-10), "phones", 1.005), (2, at(5), 2, at(-1), "phones", 2.0), (3, at(6), None, at(5), "phones", 9.0),
+         (4, at(7), 3, None, "phones", 9.0), (5, at(8), 4, at(7), "Phones ", 4.0), (6, at(9), 8, at(8), "books", float("nan"))],
+        [(7, at(20), 1, at(15), "books", 50.0),  # a replay that differs
+         (8, at(21), 3, at(-20), "phones", 3.0),  # whole only now, and for a closed day
+         (9, at(-2), 2, at(-3), "books", 2.5)],  # the earlier delivery of sale 2, which came later
+        [(10, at(7), 5, at(6), "phones", 5.0), (11, at(7), 5, at(6), "phones", 6.0), (12, at(30), 4, at(7), None, 1.0)],
+    ]
+    schema = "delivery_id long, delivered_at timestamp, sale_id long, ts timestamp, category string, price double"
+
+    def run(parts, root):
+        assert day_close.closed_days(spark, f"{root}/job") is None
+        for i, rows in enumerate(parts):  # each batch after a restart
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i}")
+            stream = spark.readStream.schema(schema).parquet(f"{root}/in/b*")
+            finish(day_close.sales_day_close_job(spark, stream, f"{root}/job"))
+        found = day_close.closed_days(spark, f"{root}/job").select(
+            F.unix_millis("day_start").alias("day"), "category", "sales", "live_amount", "final_amount").collect()
+        return sorted((r.day, r.category, r.sales, str(r.live_amount), str(r.final_amount)) for r in found)
+
+    today = int(midnight.timestamp() * 1000)
+    want = [(today - 24 * HOUR, "books", 1, "2.50", "2.50"), (today - 24 * HOUR, "phones", 2, "1.01", "4.01"),
+            (today, "Phones ", 1, "4.00", "4.00"), (today, "phones", 1, "5.00", "5.00")]
+    assert run(batches, str(tmp_path / "a")) == want
+    reasons = day_close.rejected_deliveries(spark, str(tmp_path / "a" / "job")).collect()
+    assert sorted((r.delivery_id, r.reason) for r in reasons) == [
+        (3, "sale_id is missing"), (4, "ts is missing"), (6, "price is out of range"), (12, "category is missing")]
+    assert run([[row for rows in reversed(batches) for row in rows]], str(tmp_path / "b")) == want
