@@ -101,17 +101,12 @@ def _counted(batches, segments: int, pairs: bool):
                 yield _by_segment(block, hashes, np.bincount(tokens[trained], minlength=len(hashes)), segments, np.uint64)
 
 
-def _merged(table: pa.Table, kept) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys of all rows, their total counts, and the place of every row's keys among them."""
-    keys = np.concatenate([np.frombuffer(x.as_buffer(), kept) for x in table["keys"]])
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(place, weights=counts).astype(np.int64), place
-
-
 def _answers(table: pa.Table) -> pa.Table:
     """The total count of every word that a block asked for; the first row also has the segment's distinct and all words."""
-    _, total, place = _merged(table, np.uint64)
+    keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]])
+    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
+    _, place = np.unique(keys, return_inverse=True)
+    total = np.bincount(place, weights=counts).astype(np.int64)
     ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["keys"]])
     rest = [0] * (len(ends) - 1)
     return pa.table({"block": table["block"], "segment": table["segment"],
@@ -127,16 +122,32 @@ def _places(keys: np.ndarray, level: np.ndarray, sizes) -> np.ndarray:
     return np.stack([(first + np.uint64(i) * step) % sizes for i in range(_PROBES)])
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """The number of levels that each count reaches."""
+    return np.where(counts > 1, np.floor(2 * np.log2(np.maximum(counts, 2) / 2) + 1e-9) + 2, counts).astype(np.uint8)
+
+
 def _filter_segment(table: pa.Table) -> pa.Table:
-    """The segment's part of the filter, which holds every pair seen in training, and how many were seen once."""
-    distinct, total, _ = _merged(table, np.uint32)
-    level = np.where(total > 1, np.floor(2 * np.log2(np.maximum(total, 2) / 2) + 1e-9).astype(np.int64) + 2, total)
-    size = 8 * (int(level.sum()) * _BITS // 8 + 8)
+    """The segment's part of the filter, which holds every pair seen in training, and how many were seen once.
+
+    Keys and counts are sorted as one number each, and levels worked out in slices, to need little memory.
+    """
+    found = np.concatenate([np.frombuffer(k.as_buffer(), np.uint32).astype(np.uint64) << np.uint64(32)
+                            | np.frombuffer(c.as_buffer(), np.uint32) for k, c in zip(table["keys"], table["counts"])])
+    found.sort()
+    keys = (found >> np.uint64(32)).astype(np.uint32)
+    firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    found &= np.uint64(0xFFFFFFFF)
+    keys, total = keys[firsts], np.add.reduceat(found, firsts)
+    del found, firsts
+    slices = [slice(i, i + _AT_ONCE) for i in range(0, len(keys), _AT_ONCE)]
+    level = np.concatenate([_levels(total[x]) for x in slices])
+    size = 8 * (int(level.sum(dtype=np.int64)) * _BITS // 8 + 8)
     bits = np.zeros(size, bool)
-    entries = np.repeat(distinct, level)
-    levels = np.arange(len(entries)) - np.repeat(np.cumsum(level) - level, level)
-    for i in range(0, len(entries), _AT_ONCE):
-        bits[_places(entries[i:i + _AT_ONCE], levels[i:i + _AT_ONCE], np.uint64(size)).ravel()] = True
+    for x in slices:
+        n = level[x].astype(np.int64)
+        levels = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        bits[_places(np.repeat(keys[x], n), levels, np.uint64(size)).ravel()] = True
     return pa.table({"segment": table["segment"][:1], "n_single": pa.array([int(np.count_nonzero(total == 1))], pa.int64()),
                      "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
