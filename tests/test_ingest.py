@@ -75,3 +75,15 @@ def test_dedupe_keeps_first_copy(spark):
     values = ['{"num":1,' + FULL + "}", '{"num":1,' + FULL + "}", '{"num": 1,' + FULL + "}"]
     got = ingest.dedupe_replayed_orders_messages(messages(spark, values)).orderBy("offset").collect()
     assert [(r.offset, r.replays) for r in got] == [(0, 1), (2, 0)]
+
+
+def test_each_field_is_converted_once(spark):
+    messages = spark.createDataFrame([(0, 0, "{}")], "partition int, offset long, value string")
+    before = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = ingest.decode_orders(messages)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", before)
+    assert plan.count("from_json") == 1
+    assert 0 < plan.count("decimal(38,10)") <= 30  # three whole numbers, each tried in two ways
