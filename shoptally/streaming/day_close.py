@@ -1,34 +1,26 @@
 """Closing the days of the sales dashboard from a feed that delivers late and more than once.
 
 A sale counts once, as its earliest delivery states it, on the local day it was
-made.  The earliest delivery may be the last to arrive, so the stream's state
-keeps, for each sale, the earliest so far.  A batch emits only differences: a
-new sale is added, and one whose earlier delivery turns up is taken back and
-added anew, to a closed day as well as to an open one.  Sums of these
-differences per day and category are the result, so neither the order of
-arrival nor the ends of the micro-batches matter.
+made.  The earliest delivery may be the last to arrive, so no sale is ever
+final: each batch adds its deliveries to a table that stands for the earliest
+one of each sale, and the days are summed from that table.  A late sale, or an
+earlier delivery of a known one, so corrects a closed day as well as an open
+one, and neither the order of arrival nor the ends of the micro-batches matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..config import LOCAL_UTC_OFFSET
 from ..functions.money import EXACT, exact, has_cents, round_money
 from ..functions.time import DAY_MS, local_day_start
 from ..sinks.changes import ChangeLog
 from ..sinks.snapshots import committed_ids, write_snapshot
-from .runner import STATE_ON_DISK, start
+from .runner import start
 
-_SALE = ["delivered_us", "delivery_id", "day_ms", "category", "price", "live"]
-_STATE = "delivered_us long, delivery_id long, day_ms long, category string, price double, live boolean"
-_DIFFERENCE = "sign int, day_ms long, category string, price double, live boolean"
 _NEVER = 2 ** 63 - 1
 
 
@@ -37,24 +29,14 @@ def _rejection() -> F.Column:
     return F.coalesce(*missing, F.when(~has_cents("price"), F.lit("price is out of range")))
 
 
-def _differences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a sale's new deliveries change; ties of time go to the smaller ``delivery_id``."""
-    known = tuple(state.get) if state.exists else None
-    first = known
-    for batch in batches:
-        earliest = min(zip(*(batch[c].tolist() for c in _SALE)), key=lambda sale: sale[:2])
-        if first is None or earliest[:2] < first[:2]:
-            first = earliest
-    if first is not known:
-        state.update(first)
-        rows = [(1, *first[2:])] if known is None else [(-1, *known[2:]), (1, *first[2:])]
-        yield pd.DataFrame(rows, columns=["sign", *_SALE[2:]])
+def _earliest(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of each sale; ties of time go to the smaller ``delivery_id``."""
+    first = F.min(F.struct("delivered_us", "delivery_id", "day_ms", "category", "price", "live"))
+    return deliveries.groupBy("sale_id").agg(first.alias("first")).select("sale_id", "first.*")
 
 
-def _day_sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day_ms", "category").agg(
-        F.sum("sales").alias("sales"), F.sum("live_amount").cast(EXACT).alias("live_amount"),
-        F.sum("final_amount").cast(EXACT).alias("final_amount"))
+def _sales(spark: SparkSession, root: str) -> ChangeLog:
+    return ChangeLog(spark, f"{root}/sales", _earliest)
 
 
 def sales_day_close_job(spark: SparkSession, deliveries: DataFrame, root: str, trigger: dict | None = None,
@@ -66,36 +48,27 @@ def sales_day_close_job(spark: SparkSession, deliveries: DataFrame, root: str, t
     to ``<root>/rejected/batch_id=<n>`` with a ``reason``.  A delivery without
     ``delivered_at`` counts as later than all others.
     """
-    checked = deliveries.withColumn("reason", _rejection())
     day = F.unix_millis(local_day_start("ts", utc_offset))
-    sales = checked.filter("reason IS NULL").select(
-        "sale_id", F.coalesce(F.unix_micros("delivered_at"), F.lit(_NEVER)).alias("delivered_us"),
-        F.coalesce("delivery_id", F.lit(_NEVER)).alias("delivery_id"), day.alias("day_ms"), "category", "price",
-        F.coalesce(F.unix_micros("delivered_at") < (day + DAY_MS) * 1000, F.lit(False)).alias("live"))
-    differences = sales.groupBy("sale_id").applyInPandasWithState(
-        _differences, _DIFFERENCE, _STATE, "append", GroupStateTimeout.NoTimeout)
-    rejected = checked.filter("reason IS NOT NULL").select(F.struct(*deliveries.columns, "reason").alias("rejected"))
-    log = ChangeLog(spark, f"{root}/days", _day_sums)
+    log = _sales(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            write_snapshot(rows.filter("rejected IS NOT NULL").select("rejected.*"), f"{root}/rejected", batch_id)
-            amount = F.col("sign") * exact("price")
-            log.write(_day_sums(rows.filter("rejected IS NULL").select(
-                "day_ms", "category", F.col("sign").cast("bigint").alias("sales"), amount.alias("final_amount"),
-                F.when(F.col("live"), amount).otherwise(0).alias("live_amount"))), batch_id)
-        finally:
-            rows.unpersist()
+        checked = batch.withColumn("reason", _rejection())
+        write_snapshot(checked.filter("reason IS NOT NULL"), f"{root}/rejected", batch_id)
+        log.write(checked.filter("reason IS NULL").select(
+            "sale_id", F.coalesce(F.unix_micros("delivered_at"), F.lit(_NEVER)).alias("delivered_us"),
+            F.coalesce("delivery_id", F.lit(_NEVER)).alias("delivery_id"), day.alias("day_ms"), "category", "price",
+            F.coalesce(F.unix_micros("delivered_at") < (day + DAY_MS) * 1000, F.lit(False)).alias("live")), batch_id)
 
-    both = differences.unionByName(rejected, allowMissingColumns=True)
-    return start(both.writeStream.foreachBatch(write), f"{root}/checkpoints/day_close", trigger, settings=STATE_ON_DISK)
+    return start(deliveries.writeStream.foreachBatch(write), f"{root}/checkpoints/day_close", trigger)
 
 
 def closed_days(spark: SparkSession, root: str) -> DataFrame | None:
     """Sales of each day and category, and their amount as last shown live and as it is now; None before the first batch."""
-    days = ChangeLog(spark, f"{root}/days", _day_sums).read()
-    return days and days.filter("sales > 0").select(
+    sales = _sales(spark, root).read()
+    amount = exact("price")
+    return sales and sales.groupBy("day_ms", "category").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.when(F.col("live"), amount).otherwise(0)).cast(EXACT).alias("live_amount"),
+        F.sum(amount).cast(EXACT).alias("final_amount")).select(
         F.timestamp_millis("day_ms").alias("day_start"), "category", "sales",
         round_money(F.col("live_amount")).alias("live_amount"), round_money(F.col("final_amount")).alias("final_amount"))
 

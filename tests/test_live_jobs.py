@@ -276,3 +276,13 @@ def test_each_sale_counts_once_on_its_day(spark, tmp_path, one_partition):
     assert sorted((r.delivery_id, r.reason) for r in reasons) == [
         (3, "sale_id is missing"), (4, "ts is missing"), (6, "price is out of range"), (12, "category is missing")]
     assert run([[row for rows in reversed(batches) for row in rows]], str(tmp_path / "b")) == want
+
+
+def test_sales_need_no_state_per_key_in_python(spark, tmp_path):
+    schema = "delivery_id long, delivered_at timestamp, sale_id long, ts timestamp, category string, price double"
+    spark.range(100).selectExpr("id AS delivery_id", "timestamp_seconds(id) AS delivered_at", "id % 50 AS sale_id",
+                                "timestamp_seconds(id) AS ts", "'books' AS category", "1.5D AS price").write.parquet(f"{tmp_path}/in")
+    query = day_close.sales_day_close_job(spark, spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/job")
+    finish(query)
+    assert not query.lastProgress["stateOperators"]
+    assert [(r.sales, str(r.final_amount)) for r in day_close.closed_days(spark, f"{tmp_path}/job").collect()] == [(50, "75.00")]
