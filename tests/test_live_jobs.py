@@ -278,6 +278,20 @@ def test_each_sale_counts_once_on_its_day(spark, tmp_path, one_partition):
     assert run([[row for rows in reversed(batches) for row in rows]], str(tmp_path / "b")) == want
 
 
+def test_a_batch_of_many_files_is_decoded_into_one(spark, topic, one_partition):
+    """The windows then see the micro-batches of the topic, so no row is late for another file of its own batch."""
+    minute = 60_000
+    for at in (9, 0, 5, 2):  # one micro-batch, as its files are read together
+        topic.add([message(at * minute)])
+    topic.add([message(20 * minute)])
+    stream = topic_source(spark, path=f"{topic.root}/in/b*/*.parquet", files_per_trigger=4)
+    finish(*metrics.order_metrics_job(spark, stream, f"{topic.root}/job"))
+    decoded = spark.read.parquet(f"{topic.root}/job/decoded")
+    assert decoded.select(F.input_file_name()).distinct().count() == 2
+    windows = spark.read.parquet(f"{topic.root}/job/windows").filter("dimension = 'brand'")
+    assert sorted(r.ms for r in windows.select((F.unix_millis("window_start") / minute).cast("int").alias("ms")).collect()) == [0, 2, 5, 9]
+
+
 def test_sales_need_no_state_per_key_in_python(spark, tmp_path):
     schema = "delivery_id long, delivered_at timestamp, sale_id long, ts timestamp, category string, price double"
     spark.range(100).selectExpr("id AS delivery_id", "timestamp_seconds(id) AS delivered_at", "id % 50 AS sale_id",
