@@ -55,15 +55,16 @@ def entry_windows(orders: DataFrame, delay: str = ORDER_WATERMARK, size: str = O
     def entry(key: str, field: Column, number: Column) -> Column:
         return F.struct(F.lit(key).alias("kv_key"), field.cast("string").alias("field"), number.cast(MONEY_SUM).alias("number"))
 
-    units, amount = F.col("num"), money("total_price")
+    units, amount = F.col("num"), F.col("amount")
     entries = [entry(f"{KV_ORDER_TOTAL}.units", F.lit(None), units), entry(f"{KV_ORDER_TOTAL}.amount", F.lit(None), amount)]
     for d in T.ORDER_TOTAL_DIMENSIONS:
         entries += [F.when(F.col(d).isNotNull(), entry(f"orders.{d}.{m}", F.col(d), x))
                     for m, x in (("units", units), ("amount", amount))]
     buyer = F.col("user_name").isNotNull() & (F.col("total_price") > F.lit(threshold))
     entries.append(F.when(buyer, entry(KV_ORDER_RANKING, F.col("user_name"), amount)))
-    rows = counted_orders(orders).select(event_time("order_time_series").alias("event_time"),
-                                         F.inline(F.array_compact(F.array(*entries)))).withWatermark("event_time", delay)
+    priced = counted_orders(orders).withColumn("amount", money("total_price"))  # once for all entries
+    rows = priced.select(event_time("order_time_series").alias("event_time"),
+                         F.inline(F.array_compact(F.array(*entries)))).withWatermark("event_time", delay)
     return (rows.groupBy(F.window("event_time", size).alias("w"), "kv_key", "field")
             .agg(F.sum("number").cast(MONEY_SUM).alias("number"))
             .select(F.col("w.end").alias("window_end"), "kv_key", "field", "number"))
