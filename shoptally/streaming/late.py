@@ -18,7 +18,7 @@ from ..functions.time import event_time
 from ..operators import ingest as I
 from ..operators.dimensions import counted_orders
 from ..sinks.snapshots import latest_snapshot, write_snapshot
-from .runner import start
+from .runner import start, window_settings
 
 
 def _per_window(rows: DataFrame, size: str) -> DataFrame:
@@ -35,8 +35,9 @@ def late_windows_job(spark: SparkSession, messages: DataFrame, root: str, delay_
     a batch that dropped nothing has an empty one.  ``<root>/greatest`` holds the
     greatest event time so far.
     """
-    rows = counted_orders(I.decode_orders(messages)).select(
-        event_time("order_time_series").alias("event_time"), F.col("num").alias("units")) \
+    # Dealt out once parsed: both uses below then read the same shuffle, and each message is parsed once.
+    orders = counted_orders(I.decode_orders(messages)).select("order_time_series", "num").repartition("order_time_series")
+    rows = orders.select(event_time("order_time_series").alias("event_time"), F.col("num").alias("units")) \
         .withWatermark("event_time", f"{delay_ms} milliseconds")
     came = rows.select(F.unix_millis("event_time").alias("ms"), F.col("units").cast("bigint").alias("units"))
     both = _per_window(rows, size).unionByName(came, allowMissingColumns=True)
@@ -56,7 +57,7 @@ def late_windows_job(spark: SparkSession, messages: DataFrame, root: str, delay_
         finally:
             batch.unpersist()
 
-    return start(both.writeStream.foreachBatch(write), f"{root}/checkpoints/late", trigger)
+    return start(both.writeStream.foreachBatch(write), f"{root}/checkpoints/late", trigger, settings=window_settings())
 
 
 def dropped_windows(spark: SparkSession, root: str) -> DataFrame:

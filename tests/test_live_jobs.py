@@ -96,6 +96,21 @@ def test_every_dropped_row_is_counted_in_its_batch(spark, topic, one_partition):
     assert len(spark.read.parquet(f"{topic.root}/greatest").select("batch_id").distinct().collect()) >= 24
 
 
+def test_late_windows_job_reads_each_message_once(spark, topic):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    topic.add([message(1000 * i) for i in range(200)])
+    messages = topic.stream().withColumn("value", counted("value"))
+    finish(late.late_windows_job(spark, messages, topic.root))
+    assert spark.read.parquet(f"{topic.root}/windows").agg(F.sum("rows")).first()[0] == 180
+    assert read.value == 200
+
+
 def test_replays_are_recognised_however_late(spark, topic):
     a, b, c = (message(i * HOUR, order_id=str(i)) for i in range(3))
     topic.add([a, b, a, " ", "{bad"])
