@@ -1,5 +1,6 @@
 """Streaming: watermark behaviour, restart from a checkpoint, idempotent sinks."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from shoptally.sinks.snapshots import latest_snapshot
 from shoptally.sources.schemas import MESSAGE_SCHEMA
 from shoptally.sources.topic import topic_source
 from shoptally.streaming import landing, metrics
-from shoptally.streaming.runner import finish
+from shoptally.streaming.runner import WINDOW_PARTITIONS, finish
 
 
 def order_message(ms, num, user="u", brand="b"):
@@ -163,3 +164,16 @@ def test_order_job_publishes_absolute_totals(spark):
             T.order_store_entries(latest_snapshot(spark, f"{root}/job/totals")).collect()}
     # Only the first minute has closed: the watermark (last event 120.3 s minus 3 s) is short of 120 s.
     assert store == want and store[("orders.total.units", None)] == "4"
+
+
+def test_many_shuffle_partitions_do_not_split_window_state(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batch_file(spark, root, 0, [order_message(ms, 1) for ms in (1000, 70_000, 200_000)])
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run_windows(spark, root)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert len(os.listdir(f"{root}/checkpoints/out/state/0")) <= WINDOW_PARTITIONS + 1  # and one for its metadata
+    assert spark.read.parquet(f"{root}/out").count() == 2
