Read the dashboard's state once per micro-batch

Symptom: day_to_date_dashboard_job read the day's state three times in every micro-batch, and shuffled the finished board
again for the report lines.
Evidence: the plan of a batch had three scans of the same state files, for the sums, the ticks and the categories. Over
1,000,000 sales the profiler's run read 10,475,076 rows and shuffled 350 MB; over 100,000 sales 1,939,789 rows and 89 MB.
Fix: a batch reads the state once. Ticks before its earliest sale are added up to one row per category before the shuffle.
The board is dealt out by tick once, for its rows and its lines.
Effect: at 1 GB of input CPU 2382 -> 1996 s, shuffle 4.39 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 4.63 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 186 -> 171 MB; at 6 GB of input CPU 2890 -> 2264 s, shuffle 7.25 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 8.66 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 186 -> 171 MB; with hot keys, at 1 GB of input CPU 2346 -> 1942 s, shuffle 4.38 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 4.63 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 186 -> 171 MB.

@@ -18,7 +18,7 @@ The join emits exactly the output rows (ticks x categories present).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import LOCAL_UTC_OFFSET, offset_millis
@@ -53,9 +53,26 @@ def tick_sums(sales: DataFrame, *, ts_col: str = "ts", key_col: str = "category"
         F.sum("_amt").alias("tick_sum"))
 
 
+def _since_tick(since: dict[int, int]) -> Column:
+    """The first tick to show of a row's ``day``; null for other days."""
+    return F.create_map(*[F.lit(x).cast("bigint") for pair in since.items() for x in pair])[F.col("day")]
+
+
+def carried_in(sums: DataFrame, since: dict[int, int]) -> DataFrame:
+    """``tick_sums`` rows, with all ticks before ``since`` as the one before it.
+
+    ``since`` maps each day to its first tick to show.  Earlier ticks count only
+    by their sum, so a key's rows of the day so far add up to one.
+    """
+    first = _since_tick(since)
+    earlier = F.col("tick") < first
+    return sums.select("day", F.when(earlier, 0).otherwise(F.col("bucket")).alias("bucket"),
+                       F.when(earlier, first - 1).otherwise(F.col("tick")).alias("tick"), "key", "tick_sum")
+
+
 def board_from_tick_sums(sums: DataFrame, *, key_col: str = "category", tick_ms: int = 1000,
                          utc_offset: str = LOCAL_UTC_OFFSET, bucket_ms: int = 3_600_000,
-                         since: DataFrame | None = None) -> DataFrame:
+                         since: dict[int, int] | None = None) -> DataFrame:
     """``as_of, <key_col>, amount`` at every observed tick from ``tick_sums`` rows.
 
     The grid of (observed tick, key) rows comes from joining the observed
@@ -64,9 +81,8 @@ def board_from_tick_sums(sums: DataFrame, *, key_col: str = "category", tick_ms:
     ordered by tick then fills every grid row; such a partition holds at most
     two rows per tick of one day, whatever the traffic.
 
-    ``since`` (``day, since_tick``; one row per day) limits the output to the
-    ticks of those days from ``since_tick`` on, the only ones a batch of new
-    sales can change.
+    ``since`` (a first tick by day) limits the output to the ticks of those
+    days from then on, the only ones a batch of new sales can change.
     """
     per_tick = sums.groupBy("day", "bucket", "tick", "key").agg(F.sum("tick_sum").alias("tick_sum"))
     first = per_tick.groupBy("day", "key").agg(F.min(F.struct("tick", "bucket")).alias("f"))
@@ -75,8 +91,7 @@ def board_from_tick_sums(sums: DataFrame, *, key_col: str = "category", tick_ms:
         F.sequence(F.col("f.bucket"), F.lit(last_bucket))).alias("bucket"))
     observed = per_tick.select("day", "bucket", "tick").distinct()
     if since is not None:
-        observed = observed.join(since, "day").filter(F.col("tick") >= F.col("since_tick")) \
-            .drop("since_tick")
+        observed = observed.filter(F.col("tick") >= _since_tick(since))
     grid = (observed.join(key_buckets, ["day", "bucket"])
             .filter(F.col("tick") >= F.col("first_tick"))
             .select("day", "tick", "key", F.lit(None).cast(per_tick.schema["tick_sum"].dataType)

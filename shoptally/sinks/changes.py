@@ -33,10 +33,16 @@ class ChangeLog:
         return ([f"{self.root}/merged/batch_id={i}" for i in merged]
                 + [f"{self.root}/changes/batch_id={i}" for i in changes])
 
-    def read(self, before: int | None = None, merged_before: int | None = None) -> DataFrame | None:
-        """The merged rows of the batches before ``before`` (default: of all), or None if there are none."""
+    def read(self, before: int | None = None, merged_before: int | None = None, merged: bool = True) -> DataFrame | None:
+        """The merged rows of the batches before ``before`` (default: of all), or None if there are none.
+
+        With ``merged=False`` the rows come as written, for callers that merge them after a step of their own.
+        """
         folders = self.folders(before, merged_before)
-        return self.merge(self.spark.read.parquet(*folders)) if folders else None
+        if not folders:
+            return None
+        rows = self.spark.read.parquet(*folders)
+        return self.merge(rows) if merged else rows
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         write_snapshot(rows, f"{self.root}/changes", batch_id)

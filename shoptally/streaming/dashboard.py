@@ -67,22 +67,24 @@ def stream_dashboard(spark: SparkSession, sales: DataFrame, root: str, k: int =
     def write(batch: DataFrame, batch_id: int) -> None:
         sums = D.tick_sums(batch, utc_offset=utc_offset).persist()
         # Only ticks at or after the batch's earliest sale of each day can change.
-        since = sums.groupBy("day").agg(F.min("tick").alias("since_tick"))
-        days = [row["day"] for row in since.collect()]  # today, and yesterday if sales came late
+        # The days are today, and yesterday if sales came late.
+        since = {row["day"]: row["tick"] for row in sums.groupBy("day").agg(F.min("tick").alias("tick")).collect()}
         history = None
-        for day in days:
+        for day in since:
             log = ChangeLog(spark, f"{root}/state/day={day}", _tick_totals)
             log.write(sums.filter(F.col("day") == day), batch_id)
-            state = log.read(before=batch_id + 1)
+            state = log.read(before=batch_id + 1, merged=False)
             history = state if history is None else history.unionByName(state)
         if history is not None:
-            board = D.board_from_tick_sums(history, utc_offset=utc_offset, since=since)
+            state = _tick_totals(D.carried_in(history, since)).persist()  # read for its ticks, its keys and its sums
+            board = D.board_from_tick_sums(state, utc_offset=utc_offset, since=since)
             if publish is not None:
-                board = board.persist()
+                board = board.repartition("as_of").persist()  # rows and lines both go by tick
             write_snapshot(D.dashboard_rows(board, "category", k), f"{root}/board", batch_id)
             if publish is not None:
                 publish(D.report_lines(board, "category", k, utc_offset), batch_id)
                 board.unpersist()
+            state.unpersist()
         sums.unpersist()
 
     return start(sales.writeStream.foreachBatch(write), f"{root}/checkpoints/dashboard", trigger)
